@@ -42,10 +42,17 @@ def time_range(cells: DataFrame, start: dt.datetime | None = None, end: dt.datet
 
 
 def named_cells(cells: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
-    """Only the cells named by ``columns`` (output name -> (family, qualifier))."""
-    cond = None
+    """Only the cells named by ``columns`` (output name -> (family, qualifier)).
+
+    Written as ``family = f AND qualifier IN (...)`` per family, which the Parquet scan
+    accepts as pushed filters.
+    """
+    by_family: dict[str, list[str]] = {}
     for family, qualifier in columns.values():
-        c = (F.col("family") == family) & (F.col("qualifier") == qualifier)
+        by_family.setdefault(family, []).append(qualifier)
+    cond = None
+    for family, qualifiers in by_family.items():
+        c = (F.col("family") == family) & F.col("qualifier").isin(qualifiers)
         cond = c if cond is None else cond | c
     return cells.where(cond)
 
@@ -105,7 +112,7 @@ def retention(cells: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFra
     the whole row goes, fresh cells included. A cell exactly at ``cutoff`` is fresh.
     """
     expired = expired_keys(cells, cutoff)
-    kept = join_small(cells, expired, ["row_key"], "left_anti")
+    kept = join_small(cells, expired, ["row_key"], "left_anti", count_first=False)
     return kept, expired
 
 

@@ -50,6 +50,21 @@ def next_offsets(batch: DataFrame, group: str) -> DataFrame:
     )
 
 
+def next_offsets_from_bounds(bounds: DataFrame, starts: DataFrame, group: str) -> DataFrame:
+    """Ledger rows after consuming every record at or beyond ``starts``, from the bounds alone.
+
+    A partition has records at or beyond its start exactly when its latest offset is
+    above the start, and then the next offset to read is that latest offset. So the
+    commit needs no second pass over the records.
+    """
+    joined = bounds.select("topic", "partition", "latest").join(
+        F.broadcast(starts.select("topic", "partition", F.col("offset").alias("_q_start"))), ["topic", "partition"]
+    )
+    return joined.where(F.col("latest") > F.col("_q_start")).select(
+        F.lit(group).alias("group_id"), "topic", "partition", F.col("latest").alias("offset")
+    )
+
+
 def commit_offsets(ledger: DataFrame, committed: DataFrame) -> DataFrame:
     """The ledger with ``committed`` rows written by key; all other rows are unchanged.
 

@@ -40,10 +40,11 @@ def resume_offsets(spark: SparkSession, root: str, group: str = DEFAULT_GROUP, t
 
 def offset_ledger_commit(spark: SparkSession, root: str, group: str = DEFAULT_GROUP, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """The ledger after ``group`` consumed every record of ``topic`` from its resume offsets."""
-    log = _log(spark, root).select("topic", "partition", "offset")
-    starts = O.resume_offsets(_ledger(spark, root), O.offset_bounds(log), group, topic)
-    batch = O.records_from(log, starts)
-    return O.commit_offsets(_ledger(spark, root), O.next_offsets(batch, group))
+    # One row per partition, used three times: computed once and kept in the work folder.
+    bounds = O.offset_bounds(_log(spark, root).where(F.col("topic") == topic).select("topic", "partition", "offset")).checkpoint()
+    ledger = _ledger(spark, root)
+    starts = O.resume_offsets(ledger, bounds, group, topic)
+    return O.commit_offsets(ledger, O.next_offsets_from_bounds(bounds, starts, group))
 
 
 def consumer_lag_report(spark: SparkSession, root: str) -> DataFrame:
@@ -61,13 +62,16 @@ def offset_resumed_consumer(
     per partition consumed) written as the group's stored positions.
     """
     work = work_dir or run_dir(spark, "offset_resumed_consumer")
-    log = _log(spark, root)
+    log = _log(spark, root).where(F.col("topic") == topic)
     ledger = _ledger(spark, root)
-    starts = O.resume_offsets(ledger, O.offset_bounds(log.select("topic", "partition", "offset")), group, topic)
+    bounds = O.offset_bounds(log.select("topic", "partition", "offset")).checkpoint()
+    starts = O.resume_offsets(ledger, bounds, group, topic)
     batch = O.records_from(log, starts)
     emitted = batch.where(F.col("value").isNotNull()).select("partition", "offset", decode_utf8("value").alias("value"))
     emitted.write.mode("overwrite").parquet(f"{work}/emitted")
-    O.commit_offsets(ledger, O.next_offsets(batch, group)).write.mode("overwrite").parquet(f"{work}/ledger")
+    O.commit_offsets(ledger, O.next_offsets_from_bounds(bounds, starts, group)).write.mode("overwrite").parquet(
+        f"{work}/ledger"
+    )
     return spark.read.parquet(f"{work}/emitted")
 
 

@@ -334,8 +334,7 @@ def sliding_window_word_count(spark: SparkSession, root: str, size_s: int = 600,
 
     drain(chatter, f"{work}/checkpoint", "append", partial_batches(f"{work}/panes", per_pane))
     landed = read_partials(spark, f"{work}/panes", "pane timestamp, word string, n bigint, batch bigint")
-    panes = landed.groupBy("pane", "word").agg(F.sum("n").alias("n"))
-    return W.roll_up_panes(panes, ["word"], size_s, slide_s)
+    return W.roll_up_panes(landed, ["word"], size_s, slide_s)
 
 
 def window_record_count(spark: SparkSession, root: str, size_s: int = 30, slide_s: int = 10, work_dir: str | None = None) -> DataFrame:

@@ -54,8 +54,9 @@ def write_snapshot(
     """Write ``df`` as a new complete version of the table and return its folder.
 
     With ``version`` given, writing the same version again replaces it, which makes a
-    replayed micro-batch idempotent. ``cluster_by`` range-partitions and sorts the rows
-    first, so Parquet statistics let key-range reads skip row groups.
+    replayed micro-batch idempotent. ``cluster_by`` sorts the rows inside each task
+    before writing, so every file's row groups cover narrow key ranges and Parquet
+    statistics let key-range reads skip them; it adds no shuffle and no sampling pass.
     """
     spark = df.sparkSession
     if version is None:
@@ -64,7 +65,7 @@ def write_snapshot(
     path = version_path(table_dir, version)
     out = df
     if cluster_by:
-        out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        out = out.sortWithinPartitions(*cluster_by)
     with _timestamp_micros(spark):
         out.write.mode("overwrite").parquet(path)
     return path
