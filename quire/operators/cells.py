@@ -138,3 +138,23 @@ def upsert(cells: DataFrame, updates: DataFrame) -> DataFrame:
     both = stored.unionByName(written)
     best = both.groupBy(*CELL).agg(F.max(F.struct("ts", "_q_src", "seq", "value")).alias("_q_w"))
     return best.select(*CELL, F.col("_q_w.ts").alias("ts"), F.col("_q_w.value").alias("value"))
+
+
+def rows_to_cells(
+    rows: DataFrame, key: str, mapping: dict[str, tuple[str, str]], ts: Column | None = None
+) -> DataFrame:
+    """Cells from flat rows: ``key`` becomes the row key and each mapped field a cell.
+
+    ``mapping`` maps a column to its (family, qualifier). Values are written as UTF-8
+    text; null fields write no cell. ``ts`` defaults to the current time.
+    """
+    cells = F.array(
+        *[
+            F.struct(F.lit(fam).alias("family"), F.lit(qual).alias("qualifier"), F.col(col).cast("string").alias("_q_v"))
+            for col, (fam, qual) in mapping.items()
+        ]
+    )
+    exploded = rows.select(F.col(key).cast("string").alias("row_key"), (ts if ts is not None else F.current_timestamp()).alias("ts"), F.inline(cells))
+    return exploded.where(F.col("_q_v").isNotNull()).select(
+        "row_key", "family", "qualifier", "ts", F.encode("_q_v", "UTF-8").alias("value")
+    )

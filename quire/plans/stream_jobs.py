@@ -34,7 +34,7 @@ from quire.operators import windows as W
 from quire.plans.sql_text import duck_java_split, duck_utf8
 from quire.session import run_dir
 from quire.sinks.cells import read_snapshot
-from quire.sources.log import log_stream, topic_text
+from quire.sources.log import file_stream, log_stream, topic_text
 from quire.sources.tables import table_path
 from quire.streaming.runner import (
     drain,
@@ -92,14 +92,14 @@ def recoverable_running_word_count(spark: SparkSession, log_path: str, work_dir:
     return _running_counts(chatter, tokens_glued("text"), work_dir, "recoverable_running_word_count")
 
 
-def vocabulary_size(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+def vocabulary_size(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Number of distinct chatter words so far, reported after every micro-batch.
 
     A streaming query cannot aggregate its own aggregate, so each micro-batch of the
     complete running counts is counted and the (batch, n) pair appended to a history.
     """
     work = _work(spark, "vocabulary_size", work_dir)
-    chatter = topic_text(_log(spark, root), CHATTER)
+    chatter = topic_text(_log(spark, root, max_files_per_trigger), CHATTER)
     counts = _word_counts(tokens_glued("text"))(chatter)
 
     def report(batch: DataFrame, batch_id: int) -> None:
@@ -122,27 +122,25 @@ def log_whitespace_word_count(spark: SparkSession, root: str, work_dir: str | No
     return read_snapshot(spark, f"{work}/counts", schema="word string, n bigint")
 
 
-def log_message_count(spark: SparkSession, root: str, topics: list[str] | None = None, work_dir: str | None = None) -> DataFrame:
+def log_message_count(
+    spark: SparkSession, root: str, topics: list[str] | None = None, work_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Running number of records of the given topics (nulls and retries included)."""
     work = _work(spark, "log_message_count", work_dir)
-    log = _log(spark, root).where(F.col("topic").isin(topics or [CHATTER, POST_FEED]))
+    log = _log(spark, root, max_files_per_trigger).where(F.col("topic").isin(topics or [CHATTER, POST_FEED]))
     counts = log.groupBy().agg(F.count(F.lit(1)).alias("n"))
     drain(counts, f"{work}/checkpoint", "complete", snapshot_batches(f"{work}/count"))
     return read_snapshot(spark, f"{work}/count", schema="n bigint")
 
 
-def file_stream_normalized_word_count(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """Lowercased, trimmed word counts over the text lines read as a file stream."""
-    from quire.sources.log import _split_file
+def file_stream_normalized_word_count(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lowercased, trimmed word counts over the text lines read as a file stream.
 
+    Each file is read once; the stream stops when every present file is read.
+    """
     work = _work(spark, "file_stream_normalized_word_count", work_dir)
-    path = table_path(root, "text_lines")
-    folder, name = _split_file(path)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
-    lines = reader.parquet(folder).select("value")
+    lines = file_stream(spark, table_path(root, "text_lines"), max_files_per_trigger=max_files_per_trigger).select("value")
     return _running_counts(lines, tokens_normalized("value"), work, "file_stream_normalized_word_count")
 
 
@@ -301,14 +299,14 @@ def post_feed_to_cells(spark: SparkSession, root: str, work_dir: str | None = No
 # ---- Windowed counts --------------------------------------------------------------
 
 
-def batch_interval_word_count(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+def batch_interval_word_count(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Chatter word counts per one-second interval, each interval counted on its own.
 
     Every micro-batch lands its (interval, word) counts; late records add to their own
     interval in whichever batch they arrive.
     """
     work = _work(spark, "batch_interval_word_count", work_dir)
-    chatter = topic_text(_log(spark, root), CHATTER)
+    chatter = topic_text(_log(spark, root, max_files_per_trigger), CHATTER)
 
     def per_interval(batch: DataFrame) -> DataFrame:
         toks = batch.select(W.pane_start("timestamp", 1).alias("window_start"), F.explode(tokens_literal("text")).alias("word"))

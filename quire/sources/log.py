@@ -19,33 +19,35 @@ from quire.functions.text import decode_utf8
 LOG_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
 
 
-def _split_file(path: str) -> tuple[str, str | None]:
-    """A path naming one ``.parquet`` file becomes (its folder, its name)."""
+def _split_file(path: str, spark: SparkSession | None = None) -> tuple[str, str | None]:
+    """A path naming one Parquet file becomes (its folder, its name); folders stay as they are."""
     p = path.rstrip("/")
-    if p.endswith(".parquet"):
+    if p.endswith(".parquet") and not (spark is not None and is_folder(spark, p)):
         folder, _, name = p.rpartition("/")
         return folder, name
     return p, None
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The whole log at once, from Parquet."""
-    return spark.read.parquet(path).select(*LOG_COLUMNS)
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def log_stream(
+def file_stream(
     spark: SparkSession,
     path: str,
     schema: StructType | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The log as a file stream: each new Parquet file is read once, in arrival order.
+    """Rows of Parquet files as a stream; each file present or arriving later is read once.
 
-    ``path`` may be a folder of Parquet files or a single ``.parquet`` file; a single
-    file is watched through its folder with a name filter. ``max_files_per_trigger``
-    bounds the size of each micro-batch.
+    ``path`` may be a folder or a single ``.parquet`` file, watched through its folder
+    with a name filter. ``max_files_per_trigger`` bounds each micro-batch.
     """
-    folder, name = _split_file(path)
+    folder, name = _split_file(path, spark)
     if schema is None:
         schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
@@ -53,7 +55,31 @@ def log_stream(
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder).select(*LOG_COLUMNS)
+    return reader.parquet(folder)
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """The whole log at once, from Parquet."""
+    return spark.read.parquet(path).select(*LOG_COLUMNS)
+
+
+def log_stream(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The log as a file stream: each new Parquet file is read once, in arrival order."""
+    return file_stream(spark, path, schema, max_files_per_trigger).select(*LOG_COLUMNS)
+
+
+def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Newline-delimited text from a TCP socket as a stream of ``value`` lines.
+
+    The socket source keeps no offsets, so it cannot be replayed after a failure; use it
+    for trials, and a log or file source where results must survive restarts.
+    """
+    return spark.readStream.format("socket").option("host", host).option("port", port).load()
 
 
 def kafka_stream(
