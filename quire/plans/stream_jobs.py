@@ -37,13 +37,18 @@ from quire.sinks.cells import read_snapshot
 from quire.sources.log import file_stream, log_stream, topic_text
 from quire.sources.tables import table_path
 from quire.streaming.runner import (
+    change_set_batches,
     drain,
-    keyed_upsert_batches,
+    latest_per_key,
     partial_batches,
+    read_change_table,
     read_partials,
     snapshot_batches,
 )
 
+# Micro-batches between compactions of a keyed table's change sets into a base snapshot.
+COMPACT_EVERY = 20
+
 CHATTER = "chatter"
 POST_FEED = "post_feed"
 
@@ -118,8 +123,9 @@ def log_whitespace_word_count(spark: SparkSession, root: str, work_dir: str | No
     work = _work(spark, "log_whitespace_word_count", work_dir)
     chatter = topic_text(_log(spark, root), CHATTER)
     counts = _word_counts(tokens_whitespace("text"))(chatter)
-    drain(counts, f"{work}/checkpoint", "update", keyed_upsert_batches(f"{work}/counts", ["word"]))
-    return read_snapshot(spark, f"{work}/counts", schema="word string, n bigint")
+    resolve = latest_per_key(["word"])
+    drain(counts, f"{work}/checkpoint", "update", change_set_batches(f"{work}/counts", resolve, COMPACT_EVERY))
+    return read_change_table(spark, f"{work}/counts", resolve, "word string, n bigint")
 
 
 def log_message_count(
@@ -226,10 +232,11 @@ def stream_word_count_to_cells(spark: SparkSession, root: str, work_dir: str | N
             encode_utf8(F.col("n").cast("string")).alias("value"),
         )
 
-    upsert = keyed_upsert_batches(f"{work}/cells", ["row_key"])
+    resolve = latest_per_key(["row_key"])
+    upsert = change_set_batches(f"{work}/cells", resolve, COMPACT_EVERY)
     drain(counts, f"{work}/checkpoint", "update", lambda b, i: upsert(as_cells(b), i))
-    table = read_snapshot(spark, f"{work}/cells", schema="row_key string, family string, qualifier string, ts timestamp, value binary")
-    return table.select("row_key", "family", "qualifier", "value")
+    schema = "row_key string, family string, qualifier string, ts timestamp, value binary"
+    return read_change_table(spark, f"{work}/cells", resolve, schema).select("row_key", "family", "qualifier", "value")
 
 
 def parse_post_feed(records: DataFrame) -> DataFrame:
@@ -285,15 +292,13 @@ def post_feed_to_cells(spark: SparkSession, root: str, work_dir: str | None = No
     """
     work = _work(spark, "post_feed_to_cells", work_dir)
     cells = parse_post_feed(topic_text(_log(spark, root), POST_FEED))
-    upsert = keyed_upsert_batches(
-        f"{work}/cells", ["row_key", "family", "qualifier"], merge=lambda prev, batch: newest_cells(prev.unionByName(batch))
-    )
-    drain(cells, f"{work}/checkpoint", "append", upsert)
-    table = read_snapshot(
-        spark, f"{work}/cells",
-        schema="row_key string, family string, qualifier string, ts timestamp, value binary, partition int, offset bigint",
-    )
-    return table.select("row_key", "family", "qualifier", "ts", "value")
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        return newest_cells(rows.drop("batch"))
+
+    drain(cells, f"{work}/checkpoint", "append", change_set_batches(f"{work}/cells", resolve, COMPACT_EVERY))
+    schema = "row_key string, family string, qualifier string, ts timestamp, value binary, partition int, offset bigint"
+    return read_change_table(spark, f"{work}/cells", resolve, schema).select("row_key", "family", "qualifier", "ts", "value")
 
 
 # ---- Windowed counts --------------------------------------------------------------

@@ -16,7 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.sinks.cells import read_snapshot, write_snapshot
+from quire.session import path_exists
+from quire.sinks.cells import committed_versions, version_path, write_snapshot
 
 
 def drain(
@@ -67,41 +68,82 @@ def partial_batches(folder: str, transform: Callable[[DataFrame], DataFrame] | N
     return write
 
 
-def keyed_upsert_batches(
+def latest_per_key(keys: list[str]):
+    """Resolution keeping, per key, the row of the highest ``batch``."""
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        others = [c for c in rows.columns if c not in keys and c != "batch"]
+        best = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch").alias("_q_row"))
+        return best.select(*keys, *[F.col(f"_q_row.{c}").alias(c) for c in others])
+
+    return resolve
+
+
+def change_set_batches(
     table_dir: str,
-    keys: list[str],
-    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-):
-    """Merge each micro-batch into a keyed table kept as versioned snapshots.
-
-    By default a batch row replaces the stored row with the same key; ``merge`` may
-    combine the previous table and the batch differently. Version ``batch_id`` is always
-    built from the newest version below it, so a replayed batch gives the same table.
+    resolve: Callable[[DataFrame], DataFrame],
+    compact_every: int = 0,
+) -> Callable[[DataFrame, int], None]:
+    """Keep a keyed table as a base snapshot plus one change set per micro-batch.
+
+    Each micro-batch writes only its own rows to ``changes/batch=<id>``, replacing that
+    folder if the batch is replayed, so the cost of a batch follows the number of keys it
+    touched, not the size of the table. Every ``compact_every`` batches the resolved
+    table is written as a new base version and later reads merge only newer change sets.
+    ``resolve`` turns rows of several batches (with a ``batch`` column) into the table.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = read_snapshot(spark, table_dir, before=batch_id)
-        if previous is None:
-            merged = batch if merge is None else merge(spark.createDataFrame([], batch.schema), batch)
-        elif merge is None:
-            merged = previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        else:
-            merged = merge(previous, batch)
-        write_snapshot(merged, table_dir, version=batch_id)
+        batch.write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            spark = batch.sparkSession
+            table = read_change_table(spark, table_dir, resolve, batch.schema, upto=batch_id)
+            write_snapshot(table, f"{table_dir}/base", version=batch_id)
 
     return write
 
 
+def read_change_table(
+    spark: SparkSession,
+    table_dir: str,
+    resolve: Callable[[DataFrame], DataFrame],
+    schema,
+    upto: int | None = None,
+) -> DataFrame:
+    """The keyed table: newest base snapshot merged with every later change set.
+
+    Change sets are a folder partitioned by ``batch``, so the filter on newer batches
+    prunes older folders without opening them.
+    """
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    base_versions = committed_versions(spark, f"{table_dir}/base")
+    if upto is not None:
+        base_versions = [v for v in base_versions if v <= upto]
+    fields = schema.fields if isinstance(schema, StructType) else spark.createDataFrame([], schema).schema.fields
+    with_batch = StructType([*fields, StructField("batch", LongType())])
+    parts = []
+    since = -1
+    if base_versions:
+        since = base_versions[-1]
+        base = spark.read.parquet(version_path(f"{table_dir}/base", since))
+        parts.append(base.withColumn("batch", F.lit(since).cast("bigint")))
+    if path_exists(spark, f"{table_dir}/changes"):
+        changes = spark.read.parquet(f"{table_dir}/changes").withColumn("batch", F.col("batch").cast("bigint"))
+        changes = changes.where(F.col("batch") > since)
+        if upto is not None:
+            changes = changes.where(F.col("batch") <= upto)
+        parts.append(changes)
+    if not parts:
+        return resolve(spark.createDataFrame([], with_batch))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return resolve(rows)
+
+
 def read_partials(spark: SparkSession, folder: str, schema) -> DataFrame:
     """All per-batch rows written by ``partial_batches``; empty when no batch ran."""
-    from quire.session import path_exists
-
     if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(folder)
-
-
-def latest_value_row(history: DataFrame, value_cols: list[str]) -> DataFrame:
-    """The row of the highest batch id from a per-batch history."""
-    return history.orderBy(F.col("batch").desc()).limit(1).select(*value_cols)

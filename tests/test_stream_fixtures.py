@@ -81,3 +81,21 @@ def test_rows_to_cells_and_word_draws(spark):
     drawn = spark.range(3000).select(draw_words(F.col("id"), words).alias("w")).groupBy("w").count().collect()
     counts = {r.w: r["count"] for r in drawn}
     assert set(counts) == set(words) and min(counts.values()) > 800
+
+
+def test_change_sets_compact_and_replay(spark):
+    from quire.streaming.runner import change_set_batches, latest_per_key, read_change_table
+
+    table = run_dir(spark, "change-sets")
+    resolve = latest_per_key(["word"])
+    write = change_set_batches(table, resolve, compact_every=2)
+    schema = "word string, n bigint"
+    batches = [[("a", 2), ("b", 1)], [("a", 2), ("b", 2), ("c", 1)], [("a", 3)], [("d", 1)]]
+    for i, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, schema), i)
+    write(spark.createDataFrame(batches[2], schema), 2)  # a replayed batch changes nothing
+    got = sorted(tuple(r) for r in read_change_table(spark, table, resolve, schema).collect())
+    assert got == [("a", 3), ("b", 2), ("c", 1), ("d", 1)]
+    assert committed_versions(spark, f"{table}/base") == [1, 3]
+    at_two = sorted(tuple(r) for r in read_change_table(spark, table, resolve, schema, upto=2).collect())
+    assert at_two == [("a", 3), ("b", 2), ("c", 1)]
