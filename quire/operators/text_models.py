@@ -18,12 +18,27 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import tokens_normalized
+from quire.session import run_dir
 
-FEATURES = 1 << 18  # hashed term slots; collisions are rare at this width
+FEATURES = 1 << 18  # hashed term slots for the polarity model; collisions are rare at this width
+CLUSTER_FEATURES = 1 << 15  # narrower for clustering: every centre is a dense vector of this width
+
+
+def _without_summaries(model: PipelineModel) -> PipelineModel:
+    """The fitted pipeline, saved to the work folder and loaded back.
+
+    A freshly fitted model keeps its training summary, which refers to the session, and
+    scoring closures capture the model; a loaded model carries no summary, so tasks get
+    no session state. The saved model also stays available for later scoring runs.
+    """
+    spark = SparkSession.getActiveSession()
+    path = run_dir(spark, "models")
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
 
 
 def _featurizer(num_features: int) -> list:
@@ -41,8 +56,8 @@ def _with_tokens(df: DataFrame, text_col: str) -> DataFrame:
 
 
 def cluster_texts(
-    df: DataFrame, id_col: str, text_col: str, k: int = 16, seed: int = 7, max_iter: int = 30,
-    num_features: int = FEATURES,
+    df: DataFrame, id_col: str, text_col: str, k: int = 16, seed: int = 7, max_iter: int = 20,
+    num_features: int = CLUSTER_FEATURES,
 ) -> DataFrame:
     """(id, cluster): each text's cluster among ``k`` groups of similar word use.
 
@@ -52,7 +67,7 @@ def cluster_texts(
     usable = tokens.where(F.size("_q_tokens") > 0)
     kmeans = KMeans(featuresCol="_q_features", predictionCol="cluster", k=k, seed=seed,
                     maxIter=max_iter, distanceMeasure="cosine")
-    model = Pipeline(stages=[*_featurizer(num_features), kmeans]).fit(usable)
+    model = _without_summaries(Pipeline(stages=[*_featurizer(num_features), kmeans]).fit(usable))
     clustered = model.transform(usable).select(id_col, F.col("cluster").cast("int"))
     empty = tokens.where(F.size("_q_tokens") == 0).select(id_col, F.lit(-1).alias("cluster"))
     return clustered.unionByName(empty)
@@ -72,8 +87,8 @@ def train_polarity(labelled: DataFrame, text_col: str, negative_col: str, num_fe
         weight = F.when(F.col("_q_label") == 1.0, total / (2.0 * counts[1.0])).otherwise(total / (2.0 * counts[0.0]))
     rows = rows.withColumn("_q_weight", weight)
     lr = LogisticRegression(featuresCol="_q_features", labelCol="_q_label", weightCol="_q_weight",
-                            probabilityCol="_q_prob", maxIter=100, regParam=0.001, elasticNetParam=0.0)
-    return Pipeline(stages=[*_featurizer(num_features), lr]).fit(rows)
+                            probabilityCol="_q_prob", maxIter=50, regParam=0.001, elasticNetParam=0.0)
+    return _without_summaries(Pipeline(stages=[*_featurizer(num_features), lr]).fit(rows))
 
 
 def score_polarity(model: PipelineModel, df: DataFrame, text_col: str) -> DataFrame:

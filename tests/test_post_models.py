@@ -42,3 +42,11 @@ def test_post_jobs_cover_every_post(spark, sf001):
     assert clusters.count() == n and clusters.select("row_key").distinct().count() == n
     assert scores.count() == n
     assert scores.where((F.col("score") < -1) | (F.col("score") > 1)).count() == 0
+
+
+def test_scoring_after_an_observation(spark, sf0001):
+    # An observed metric earlier in the session must not stop scoring tasks from shipping.
+    from quire.plans import pair_jobs
+    pair_jobs.observed_pair_sum(spark, sf0001).collect()
+    scored = post_models.post_sentiment_scoring(spark, sf0001)
+    scored.write.format("noop").mode("overwrite").save()
