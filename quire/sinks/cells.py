@@ -11,7 +11,6 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quire.session import list_dir, path_exists
 
@@ -124,8 +123,3 @@ def drop_cell_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame(
         [(name, existed, after)], "table_name string, existed boolean, exists_after boolean"
     )
-
-
-def cell_count(df: DataFrame) -> DataFrame:
-    """One row with the number of cells of a table."""
-    return df.agg(F.count(F.lit(1)).alias("n_cells"))

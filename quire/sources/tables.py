@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 
 def table_path(root: str, name: str) -> str:
@@ -14,8 +13,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table as a DataFrame; later selects and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(root, name))
-
-
-def table_schema(spark: SparkSession, root: str, name: str) -> StructType:
-    """Schema of a table, read from the Parquet footer without scanning rows."""
-    return read_table(spark, root, name).schema

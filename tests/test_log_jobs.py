@@ -3,7 +3,6 @@ from pyspark.sql import functions as F
 
 from quire.operators import offsets as O
 from quire.plans import log_jobs as J
-from quire.sources.tables import read_table
 from tests.compare import assert_same_rows
 
 CASES = [

@@ -1,5 +1,3 @@
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,11 +43,6 @@ def _split_log(spark, sf_dir, parts):
     return folder
 
 
-def _make_source(spark, files_from, names, target):
-    for n in names:
-        spark.read.parquet(f"{files_from}/{n}").coalesce(1).write.mode("overwrite").parquet(f"{target}/{n}")
-
-
 def test_multi_batch_equals_single_batch(spark, sf001):
     split = _split_log(spark, sf001, 4)
     src = run_dir(spark, "multi-src")
