@@ -18,7 +18,7 @@ Two shapes recur:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.text import (
@@ -68,12 +68,17 @@ def _word_counts(tokens) -> callable:
     return count
 
 
-def _running_counts(stream: DataFrame, tokens, work: str, name: str) -> DataFrame:
-    """All-time counts of ``tokens`` over ``stream``; the whole state is written every batch."""
+def running_counts(stream: DataFrame, tokens: Column, work_dir: str) -> DataFrame:
+    """All-time (word, n) counts of ``tokens`` over any stream, e.g. a Kafka topic.
+
+    The counts live in the state store under ``work_dir/checkpoint``; after every
+    micro-batch the whole state is written as table version ``work_dir/counts/v=<batch>``.
+    Calling again with the same ``work_dir`` resumes from the saved offsets and counts.
+    Returns the newest complete version.
+    """
     counts = _word_counts(tokens)(stream)
-    drain(counts, f"{work}/checkpoint", "complete", snapshot_batches(f"{work}/counts"), name=None)
-    spark = stream.sparkSession
-    return read_snapshot(spark, f"{work}/counts", schema="word string, n bigint")
+    drain(counts, f"{work_dir}/checkpoint", "complete", snapshot_batches(f"{work_dir}/counts"))
+    return read_snapshot(stream.sparkSession, f"{work_dir}/counts", schema="word string, n bigint")
 
 
 # ---- Running totals -------------------------------------------------------------
@@ -83,7 +88,7 @@ def running_word_count(spark: SparkSession, root: str, work_dir: str | None = No
     """All-time counts of chatter words with line feeds deleted, kept across restarts."""
     work = _work(spark, "running_word_count", work_dir)
     chatter = topic_text(_log(spark, root, max_files_per_trigger), CHATTER)
-    return _running_counts(chatter, tokens_glued("text"), work, "running_word_count")
+    return running_counts(chatter, tokens_glued("text"), work)
 
 
 def recoverable_running_word_count(spark: SparkSession, log_path: str, work_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -94,7 +99,7 @@ def recoverable_running_word_count(spark: SparkSession, log_path: str, work_dir:
     counted exactly once.
     """
     chatter = topic_text(log_stream(spark, log_path, max_files_per_trigger=max_files_per_trigger), CHATTER)
-    return _running_counts(chatter, tokens_glued("text"), work_dir, "recoverable_running_word_count")
+    return running_counts(chatter, tokens_glued("text"), work_dir)
 
 
 def vocabulary_size(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -147,7 +152,7 @@ def file_stream_normalized_word_count(spark: SparkSession, root: str, work_dir:
     """
     work = _work(spark, "file_stream_normalized_word_count", work_dir)
     lines = file_stream(spark, table_path(root, "text_lines"), max_files_per_trigger=max_files_per_trigger).select("value")
-    return _running_counts(lines, tokens_normalized("value"), work, "file_stream_normalized_word_count")
+    return running_counts(lines, tokens_normalized("value"), work)
 
 
 # ---- Blocklist ------------------------------------------------------------------
@@ -183,7 +188,7 @@ def spam_filtered_running_word_count(spark: SparkSession, root: str, work_dir: s
     """All-time chatter word counts without records from blocklisted senders."""
     work = _work(spark, "spam_filtered_running_word_count", work_dir)
     chatter = topic_text(drop_blocked(_log(spark, root), _blocked_keys(spark, root)), CHATTER)
-    return _running_counts(chatter, tokens_glued("text"), work, "spam_filtered_running_word_count")
+    return running_counts(chatter, tokens_glued("text"), work)
 
 
 # ---- Relay and cell tables ------------------------------------------------------

@@ -27,7 +27,6 @@ def drain(
     batch_fn: Callable[[DataFrame, int], None] | None = None,
     sink_format: str | None = None,
     sink_path: str | None = None,
-    name: str | None = None,
 ) -> None:
     """Run ``stream`` until all available input is processed.
 
@@ -35,8 +34,6 @@ def drain(
     (``sink_format`` at ``sink_path``), which is exactly-once through its own log.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
     if batch_fn is not None:
         writer = writer.foreachBatch(batch_fn)
     else:
