@@ -34,7 +34,7 @@ def with_global_index(
     spark = df.sparkSession
     path = work_path or run_dir(spark, "ordered-index")
     tagged = df.orderBy(*order).withColumn("_q_id", F.monotonically_increasing_id())
-    tagged.write.mode("overwrite").parquet(path)
+    tagged.write.mode("errorifexists").parquet(path)
     stored = spark.read.parquet(path)
     part = F.shiftright(F.col("_q_id"), _LOCAL_BITS)
     local = F.col("_q_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))

@@ -19,7 +19,7 @@ from quire.operators.words import word_count
 from quire.plans.sql_text import duck_utf16_length, duck_utf8
 from quire.session import run_dir
 from quire.sinks.cells import write_snapshot
-from quire.sinks.text import read_lines
+from quire.sinks.text import read_lines, text_sink_version
 from quire.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -61,9 +61,8 @@ def task_user_prefix_histogram(spark: SparkSession, root: str, output: str | Non
     users = C.named_cells(cells, {"t": ("fn", "taskType")}).select("row_key").distinct()
     ids = users.select(key_suffix("row_key").alias("id")).where(F.length("id") > 5)
     counts = ids.groupBy(F.substring("id", 1, 4).alias("prefix")).agg(F.count(F.lit(1)).alias("n"))
-    out = output or f"{run_dir(spark, 'task_user_prefix_histogram')}/prefixes"
-    counts.select(F.concat(F.lit("("), "prefix", F.lit(","), F.col("n").cast("string"), F.lit(")")).alias("value")) \
-        .write.mode("overwrite").text(out)
+    line = F.concat(F.lit("("), "prefix", F.lit(","), F.col("n").cast("string"), F.lit(")"))
+    out = text_sink_version(counts, output or f"{run_dir(spark, 'task_user_prefix_histogram')}/prefixes", [line])
     pattern = r"(?s)^\((.*),([0-9]+)\)\z"
     return read_lines(spark, out).select(
         F.regexp_extract("value", pattern, 1).alias("prefix"),
@@ -94,18 +93,25 @@ def expired_row_purge(
 ) -> DataFrame:
     """Delete every user row holding any cell older than ``now - age``.
 
-    Writes the kept cells as a new snapshot and the expired keys beside it, and reports
-    the number of expired rows in ``<table>/expired_count``. Returns the new snapshot.
+    Writes the kept cells as a new snapshot of the table in ``table_dir``, the expired
+    keys beside it, and the number of expired rows; returns the new snapshot.
     """
     base = table_dir or f"{run_dir(spark, 'expired_row_purge')}/user_cells"
     kept, expired = C.retention(_cells(spark, root, "user_cells"), now - age)
     snapshot = write_snapshot(kept, base, cluster_by=["row_key"])
-    expired.write.mode("overwrite").parquet(f"{base}/expired_keys")
-    n = spark.read.parquet(f"{base}/expired_keys").count()
-    spark.createDataFrame([(n,)], "expired_rows bigint").write.mode("overwrite").json(f"{base}/expired_count")
+    _report_expired(spark, base, snapshot, expired)
     return spark.read.parquet(snapshot)
 
 
+def _report_expired(spark: SparkSession, base: str, snapshot: str, expired: DataFrame) -> int:
+    """Save the expired keys and their count under the snapshot's version number."""
+    version = snapshot.rsplit("/", 1)[1]
+    expired.write.mode("errorifexists").parquet(f"{base}/expired_keys/{version}")
+    n = spark.read.parquet(f"{base}/expired_keys/{version}").count()
+    spark.createDataFrame([(n,)], "expired_rows bigint").write.mode("errorifexists").json(f"{base}/expired_count/{version}")
+    return n
+
+
 def expired_row_keys(
     spark: SparkSession, root: str, now: dt.datetime = RETENTION_NOW, age: dt.timedelta = RETENTION_AGE
 ) -> DataFrame:
@@ -197,8 +203,7 @@ def upsert_then_purge(
     )
     kept, expired = C.retention(spark.read.parquet(merged_path), now - age)
     path = write_snapshot(kept, base, cluster_by=["row_key"])
-    n = expired.count()
-    spark.createDataFrame([(n,)], "expired_rows bigint").write.mode("overwrite").json(f"{base}/expired_count")
+    _report_expired(spark, base, path, expired)
     return spark.read.parquet(path)
 
 

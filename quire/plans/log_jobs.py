@@ -10,7 +10,8 @@ from quire.operators import offsets as O
 from quire.operators.ordering import with_global_index, with_group_position
 from quire.operators.sketches import approx_distinct, frequent_items
 from quire.plans.sql_text import duck_java_split, duck_utf8
-from quire.session import run_dir
+from quire.session import new_version_folder, run_dir
+from quire.sinks.cells import write_snapshot
 from quire.sinks.log import publish
 from quire.sources.log import read_log, topic_text
 from quire.sources.tables import read_table, table_path
@@ -68,11 +69,10 @@ def offset_resumed_consumer(
     starts = O.resume_offsets(ledger, bounds, group, topic)
     batch = O.records_from(log, starts)
     emitted = batch.where(F.col("value").isNotNull()).select("partition", "offset", decode_utf8("value").alias("value"))
-    emitted.write.mode("overwrite").parquet(f"{work}/emitted")
-    O.commit_offsets(ledger, O.next_offsets_from_bounds(bounds, starts, group)).write.mode("overwrite").parquet(
-        f"{work}/ledger"
-    )
-    return spark.read.parquet(f"{work}/emitted")
+    out = new_version_folder(spark, f"{work}/emitted")
+    emitted.write.mode("errorifexists").parquet(out)
+    write_snapshot(O.commit_offsets(ledger, O.next_offsets_from_bounds(bounds, starts, group)), f"{work}/ledger")
+    return spark.read.parquet(out)
 
 
 def redistribute_by_key(spark: SparkSession, root: str, n: int = 16, keys: list[str] | None = None) -> DataFrame:

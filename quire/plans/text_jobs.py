@@ -14,7 +14,7 @@ from quire.functions.codec import fingerprint
 from quire.functions.text import chomp_cr, tokens_literal
 from quire.operators.words import frequent_words, ranked_by_count, word_count, words_by_count
 from quire.session import run_dir
-from quire.sinks.text import read_lines, text_sink
+from quire.sinks.text import read_lines, text_sink_version
 from quire.sources.tables import read_table
 from quire.sources.text import line_slices
 
@@ -31,11 +31,11 @@ def line_token_counts(spark: SparkSession, root: str, sep: str = " ") -> DataFra
 def line_word_count_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Count space-separated tokens of the text files and write ``word TAB n`` lines.
 
-    Earlier output in the target folder is replaced. The returned DataFrame is the
-    written output read back.
+    The lines go to a new version folder of ``output``, which replaces earlier output
+    for readers without deleting it. The returned DataFrame is the written output read
+    back.
     """
-    out = output or f"{run_dir(spark, 'line_word_count_job')}/counts"
-    text_sink(line_token_counts(spark, root), out, ["word", "n"], mode="overwrite")
+    out = text_sink_version(line_token_counts(spark, root), output or f"{run_dir(spark, 'line_word_count_job')}/counts", ["word", "n"])
     parsed = read_lines(spark, out).select(
         F.regexp_extract("value", r"(?s)^(.*)\t([0-9]+)\z", 1).alias("word"),
         F.regexp_extract("value", r"(?s)^(.*)\t([0-9]+)\z", 2).cast("bigint").alias("n"),

@@ -42,6 +42,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def next_version(spark: SparkSession, folder: str) -> int:
+    """One above the highest ``v=N`` subfolder of ``folder`` (complete or not), or 0."""
+    taken = [int(n[2:]) for n, is_dir in list_dir(spark, folder) if is_dir and n.startswith("v=") and n[2:].isdigit()]
+    return max(taken) + 1 if taken else 0
+
+
+def version_folder(folder: str, version: int) -> str:
+    """The subfolder holding version ``version`` of the output kept in ``folder``."""
+    return f"{folder}/v={version:08d}"
+
+
+def new_version_folder(spark: SparkSession, folder: str) -> str:
+    """A fresh version subfolder of ``folder``; earlier versions stay where they are.
+
+    Outputs that replace earlier ones are written this way: readers take the newest
+    complete version, and nothing a caller pointed at is ever deleted.
+    """
+    return version_folder(folder, next_version(spark, folder))
+
+
 def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """Names directly below ``path`` with a flag telling folders; empty if it is absent."""
     jvm = spark.sparkContext._jvm

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.session import list_dir, path_exists
+from quire.session import list_dir, next_version, path_exists, version_folder
 
 
 @contextmanager
@@ -41,7 +41,7 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
 
 
 def version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir}/v={version:08d}"
+    return version_folder(table_dir, version)
 
 
 def write_snapshot(
@@ -52,21 +52,24 @@ def write_snapshot(
 ) -> str:
     """Write ``df`` as a new complete version of the table and return its folder.
 
-    With ``version`` given, writing the same version again replaces it, which makes a
-    replayed micro-batch idempotent. ``cluster_by`` sorts the rows inside each task
+    Without ``version`` the snapshot goes to a new version folder and nothing existing is
+    touched. With ``version`` given (a micro-batch id), writing the same version again
+    replaces that batch's own earlier attempt, which makes a replayed micro-batch
+    idempotent. ``cluster_by`` sorts the rows inside each task
     before writing, so every file's row groups cover narrow key ranges and Parquet
     statistics let key-range reads skip them; it adds no shuffle and no sampling pass.
     """
     spark = df.sparkSession
+    mode = "overwrite"
     if version is None:
-        done = committed_versions(spark, table_dir)
-        version = (done[-1] + 1) if done else 0
+        version = next_version(spark, table_dir)
+        mode = "errorifexists"
     path = version_path(table_dir, version)
     out = df
     if cluster_by:
         out = out.sortWithinPartitions(*cluster_by)
     with _timestamp_micros(spark):
-        out.write.mode("overwrite").parquet(path)
+        out.write.mode(mode).parquet(path)
     return path
 
 

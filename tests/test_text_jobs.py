@@ -64,3 +64,16 @@ def test_fingerprints_match_sql(spark, sf001):
 def test_preview_is_bounded(spark, sf001):
     rows = text_jobs.result_preview(spark, sf001, 7).collect()
     assert len(rows) == 7
+
+
+def test_rerun_adds_a_version_and_keeps_the_old_one(spark, sf0001):
+    from quire.session import list_dir, run_dir
+
+    out = run_dir(spark, "rerun-output")
+    first = sorted(tuple(r) for r in text_jobs.line_word_count_job(spark, sf0001, out).collect())
+    second = sorted(tuple(r) for r in text_jobs.line_word_count_job(spark, sf0001, out).collect())
+    assert first == second
+    versions = sorted(n for n, is_dir in list_dir(spark, out) if is_dir)
+    assert versions == ["v=00000000", "v=00000001"]
+    kept = spark.read.option("lineSep", "\n").text(f"{out}/v=00000000").count()
+    assert kept == len(first)
