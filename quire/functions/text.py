@@ -3,7 +3,7 @@
 All of them are plain Spark SQL expressions, so they run inside whole-stage code
 generation and need no Python workers.
 
-The tokenizers follow the rules of the original jobs:
+The tokenizers follow these rules:
 
 * ``split_dropping_trailing`` is a Java-style ``String.split``: leading and inner empty
   tokens stay, trailing empty tokens go, an empty text gives one empty token and a text

@@ -240,7 +240,7 @@ def post_created_at_parse(spark: SparkSession, root: str, zone: str = "UTC") ->
     return created.select("row_key", "created_text", parse_strict_time("created_text", zone).alias("created"))
 
 
-# ---- Reference SQL (DuckDB) stating what the jobs above return, with default parameters.
+# ---- Expected-result SQL (DuckDB) stating what the jobs above return, with default parameters.
 
 def _latest(field: str, family: str, qualifier: str) -> str:
     return f"arg_max(value, ts) filter (where family = '{family}' and qualifier = '{qualifier}')"

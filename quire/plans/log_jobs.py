@@ -142,7 +142,7 @@ def approx_frequent_words(spark: SparkSession, root: str, share: float = 0.001,
     return found.select(F.col("item").alias("word"), F.col("n_estimate").cast("bigint"))
 
 
-# ---- Reference SQL (DuckDB) stating what the jobs above return, with default parameters.
+# ---- Expected-result SQL (DuckDB) stating what the jobs above return, with default parameters.
 
 LOG_OFFSET_BOUNDS_SQL = """
 select topic, partition, min("offset") as earliest, max("offset") + 1 as latest, count(*)::bigint as n_records

@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL (DuckDB dialect) that states what jobs return.
+"""Building blocks of the expected-result SQL (DuckDB dialect) that states what jobs return.
 
 DuckDB refuses to decode invalid UTF-8, while the jobs replace each maximal invalid
 subsequence with U+FFFD. ``duck_utf8`` spells that rule out in SQL: the bytes are

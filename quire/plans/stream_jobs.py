@@ -374,7 +374,7 @@ def window_line_concat(spark: SparkSession, root: str, size_s: int = 30, slide_s
     return W.window_texts(W.pane_texts(landed, slide_s), size_s, slide_s)
 
 
-# ---- Reference SQL (DuckDB) stating the final results of the jobs above.
+# ---- Expected-result SQL (DuckDB) stating the final results of the jobs above.
 
 _CHATTER = f"""
 select timestamp, partition, "offset", key, {duck_utf8('value')} as text

@@ -80,7 +80,7 @@ def result_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return read_table(spark, root, "text_lines").select("path", "line_no", "value").limit(n)
 
 
-# Reference SQL (DuckDB) for the token counts of the text files: one trailing CR removed,
+# Expected-result SQL (DuckDB) for the token counts of the text files: one trailing CR removed,
 # Java-style split at single spaces (trailing empty tokens dropped, "" gives one token).
 LINE_TOKEN_COUNT_SQL = r"""
 with l as (select regexp_replace(value, '\r$', '') as v from text_lines),
