@@ -23,7 +23,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The whitespace set of Java's \s: space, TAB, LF, VT, FF and CR.
+WHITESPACE = " \t\n\x0b\f\r"
 WHITESPACE_CLASS = r"[ \t\n\x0B\f\r]"
+# Characters that would make a one-character split pattern a regex.
+_REGEX_META = ".$|()[{^?*+\\"
 # Characters a Java trim() removes: every code point up to U+0020.
 CONTROL_OR_SPACE_CLASS = r"[\x00-\x20]"
 
@@ -32,11 +35,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def char_class(sep: str) -> str:
-    """A regex character class matching exactly the one character ``sep``."""
-    if len(sep) != 1:
-        raise ValueError("separator must be a single character")
-    return "[" + re.escape(sep).replace("]", r"\]") + "]"
+def char_class(chars: str) -> str:
+    """A regex character class matching exactly the characters in ``chars``."""
+    if not chars:
+        raise ValueError("need at least one separator character")
+    return "[" + "".join(re.escape(ch).replace("]", r"\]") for ch in chars) + "]"
+
+
+def _split_pattern(chars: str, runs: bool) -> str:
+    """The pattern ``split`` gets: a bare character when possible, which Java splits
+    without compiling a regex for every row."""
+    if len(chars) == 1 and not runs and chars not in _REGEX_META:
+        return chars
+    return char_class(chars) + ("+" if runs else "")
 
 
 def decode_utf8(c: Column | str) -> Column:
@@ -65,31 +76,32 @@ def trim_control(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), pattern, "")
 
 
-def split_dropping_trailing(c: Column | str, sep_class: str, runs: bool = False) -> Column:
-    """Java-style split at a separator character class.
+def split_dropping_trailing(c: Column | str, sep_chars: str, runs: bool = False) -> Column:
+    """Java-style split at any of the separator characters ``sep_chars``.
 
-    ``sep_class`` is a regex character class; with ``runs`` a whole run of separator
-    characters counts as one separator. Leading and inner empty tokens are kept,
-    trailing ones dropped; ``""`` gives ``[""]``, a text of only separators ``[]``.
+    With ``runs`` a whole run of separator characters counts as one separator. Leading
+    and inner empty tokens are kept, trailing ones dropped; ``""`` gives ``[""]`` and a
+    text of only separators ``[]``. Trailing separators are removed with ``rtrim``.
     """
     text = _col(c)
-    sep = sep_class + "+" if runs else sep_class
-    stripped = F.regexp_replace(text, sep_class + r"+\z", "")
+    stripped = F.rtrim(text, F.lit(sep_chars))
     return (
         F.when(text == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, sep, -1))
+        .otherwise(F.split(stripped, _split_pattern(sep_chars, runs), -1))
     )
 
 
 def tokens_literal(c: Column | str, sep: str = " ") -> Column:
     """Tokens of a Java ``split`` at one literal separator character."""
-    return split_dropping_trailing(c, char_class(sep))
+    if len(sep) != 1:
+        raise ValueError("separator must be a single character")
+    return split_dropping_trailing(c, sep)
 
 
 def tokens_whitespace(c: Column | str) -> Column:
     """Tokens split at runs of whitespace; leading whitespace gives one empty token."""
-    return split_dropping_trailing(c, WHITESPACE_CLASS, runs=True)
+    return split_dropping_trailing(c, WHITESPACE, runs=True)
 
 
 def tokens_glued(c: Column | str) -> Column:
@@ -99,7 +111,7 @@ def tokens_glued(c: Column | str) -> Column:
 
 def tokens_nonempty(c: Column | str, sep: str = " ") -> Column:
     """Split at a single separator character and drop empty tokens."""
-    return F.array_remove(F.split(_col(c), char_class(sep), -1), "")
+    return F.array_remove(F.split(_col(c), _split_pattern(sep, False), -1), "")
 
 
 def tokens_normalized(c: Column | str) -> Column:

@@ -30,7 +30,7 @@ def line_slices(docs: DataFrame, id_col: str, text_col: str, p: int) -> DataFram
     """
     if p < 1:
         raise ValueError("p must be at least 1")
-    lines = docs.select(id_col, split_dropping_trailing(F.col(text_col), r"[\n]").alias("_q_lines"))
+    lines = docs.select(id_col, split_dropping_trailing(F.col(text_col), "\n").alias("_q_lines"))
     sized = lines.select(id_col, F.size("_q_lines").alias("_q_n"), F.posexplode("_q_lines"))
     slice_no = F.floor(((F.col("pos") + 1) * p - 1) / F.col("_q_n")).cast("int")
     return sized.select(
