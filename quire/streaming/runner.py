@@ -144,3 +144,15 @@ def read_partials(spark: SparkSession, folder: str, schema) -> DataFrame:
     if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(folder)
+
+
+def preview_batches(stream: DataFrame, n: int, work_dir: str) -> DataFrame:
+    """At most ``n`` rows of every micro-batch of ``stream``, with their ``batch`` id.
+
+    Each micro-batch stops reading once it has ``n`` rows; nothing else is computed.
+    """
+    drain(stream, f"{work_dir}/checkpoint", "append", partial_batches(f"{work_dir}/preview", lambda b: b.limit(n)))
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    schema = StructType([*stream.schema.fields, StructField("batch", LongType())])
+    return read_partials(stream.sparkSession, f"{work_dir}/preview", schema)

@@ -99,3 +99,16 @@ def test_change_sets_compact_and_replay(spark):
     assert committed_versions(spark, f"{table}/base") == [1, 3]
     at_two = sorted(tuple(r) for r in read_change_table(spark, table, resolve, schema, upto=2).collect())
     assert at_two == [("a", 3), ("b", 2), ("c", 1)]
+
+
+def test_preview_per_batch(spark, three_batches):
+    from quire.streaming.runner import preview_batches
+
+    stream = log_stream(spark, f"{three_batches}/message_log.parquet", max_files_per_trigger=1)
+    toks = topic_text(stream, "chatter").select("offset", F.explode(tokens_literal("text")).alias("word"))
+    shown = preview_batches(toks, 2, run_dir(spark, "preview")).collect()
+    per_batch = {}
+    for r in shown:
+        per_batch.setdefault(r.batch, []).append(r.word)
+    assert sorted(len(v) for v in per_batch.values()) == [1, 2, 2]
+    assert all(set(v) <= {"a", "b", "c"} for v in per_batch.values())
