@@ -115,10 +115,15 @@ def tokens_nonempty(c: Column | str, sep: str = " ") -> Column:
 
 
 def tokens_normalized(c: Column | str) -> Column:
-    """Split at single spaces, trim control characters, drop empties and lowercase."""
-    pieces = F.split(_col(c), " ", -1)
-    trimmed = F.transform(pieces, lambda p: F.lower(trim_control(p)))
-    return F.filter(trimmed, lambda p: p != "")
+    """Split at single spaces, trim control characters, drop empties and lowercase.
+
+    Computed on the whole text rather than token by token: after lowercasing and
+    trimming both ends, every run of code points up to U+0020 that holds a space is
+    exactly where one token's trimmed end meets the next one's trimmed start, so
+    splitting at those runs gives the same tokens without a per-token regex.
+    """
+    text = trim_control(F.lower(_col(c)))
+    return F.array_remove(F.split(text, rf"{CONTROL_OR_SPACE_CLASS}*[ ]{CONTROL_OR_SPACE_CLASS}*", -1), "")
 
 
 def format_message(c: Column | str, prefix: str = "I'm ", suffix: str = "!") -> Column:
