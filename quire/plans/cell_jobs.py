@@ -17,7 +17,8 @@ from quire.functions.text import decode_utf8, tokens_normalized, utf16_length
 from quire.operators import cells as C
 from quire.operators.words import word_count
 from quire.plans.sql_text import duck_utf16_length, duck_utf8
-from quire.session import run_dir
+from quire.operators.joins import join_small
+from quire.session import next_version, run_dir, version_folder
 from quire.sinks.cells import write_snapshot
 from quire.sinks.text import read_lines, text_sink_version
 from quire.sources.tables import read_table
@@ -97,19 +98,27 @@ def expired_row_purge(
     keys beside it, and the number of expired rows; returns the new snapshot.
     """
     base = table_dir or f"{run_dir(spark, 'expired_row_purge')}/user_cells"
-    kept, expired = C.retention(_cells(spark, root, "user_cells"), now - age)
-    snapshot = write_snapshot(kept, base, cluster_by=["row_key"])
-    _report_expired(spark, base, snapshot, expired)
-    return spark.read.parquet(snapshot)
+    return spark.read.parquet(purge_snapshot(spark, _cells(spark, root, "user_cells"), now - age, base))
 
 
-def _report_expired(spark: SparkSession, base: str, snapshot: str, expired: DataFrame) -> int:
-    """Save the expired keys and their count under the snapshot's version number."""
-    version = snapshot.rsplit("/", 1)[1]
-    expired.write.mode("errorifexists").parquet(f"{base}/expired_keys/{version}")
-    n = spark.read.parquet(f"{base}/expired_keys/{version}").count()
-    spark.createDataFrame([(n,)], "expired_rows bigint").write.mode("errorifexists").json(f"{base}/expired_count/{version}")
-    return n
+def purge_snapshot(spark: SparkSession, cells: DataFrame, cutoff: dt.datetime, base: str) -> str:
+    """Write ``cells`` without the rows having a cell older than ``cutoff`` as a new version.
+
+    The expired keys are computed once and stored first (``expired_keys/v=N``), then
+    the table is anti-joined with the stored keys, whose size is known before deciding
+    whether to broadcast them. Their count goes to ``expired_count/v=N``. Returns the
+    snapshot folder ``v=N``.
+    """
+    version = next_version(spark, base)
+    label = version_folder("", version).lstrip("/")
+    keys_path = f"{base}/expired_keys/{label}"
+    C.expired_keys(cells, cutoff).write.mode("errorifexists").parquet(keys_path)
+    expired = spark.read.parquet(keys_path)
+    n = expired.count()
+    kept = join_small(cells, expired, ["row_key"], "left_anti")
+    path = write_snapshot(kept, base, version=version, cluster_by=["row_key"])
+    spark.createDataFrame([(n,)], "expired_rows bigint").write.mode("errorifexists").json(f"{base}/expired_count/{label}")
+    return path
 
 
 def expired_row_keys(
@@ -201,10 +210,7 @@ def upsert_then_purge(
     merged_path = write_snapshot(
         C.upsert(_cells(spark, root, "user_cells"), read_table(spark, root, "user_cell_updates")), base
     )
-    kept, expired = C.retention(spark.read.parquet(merged_path), now - age)
-    path = write_snapshot(kept, base, cluster_by=["row_key"])
-    _report_expired(spark, base, path, expired)
-    return spark.read.parquet(path)
+    return spark.read.parquet(purge_snapshot(spark, spark.read.parquet(merged_path), now - age, base))
 
 
 def user_age_clean(spark: SparkSession, root: str) -> DataFrame:
