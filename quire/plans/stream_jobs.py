@@ -31,6 +31,7 @@ from quire.functions.text import (
     tokens_whitespace,
 )
 from quire.operators import windows as W
+from quire.operators.cells import rows_to_cells
 from quire.plans.sql_text import duck_java_split, duck_utf8
 from quire.session import run_dir
 from quire.sinks.cells import read_snapshot
@@ -229,13 +230,7 @@ def stream_word_count_to_cells(spark: SparkSession, root: str, work_dir: str | N
     )
 
     def as_cells(batch: DataFrame) -> DataFrame:
-        return batch.select(
-            F.col("word").alias("row_key"),
-            F.lit("cf").alias("family"),
-            F.lit("count").alias("qualifier"),
-            "ts",
-            encode_utf8(F.col("n").cast("string")).alias("value"),
-        )
+        return rows_to_cells(batch, "word", {"n": ("cf", "count")}, F.col("ts"))
 
     resolve = latest_per_key(["row_key"])
     upsert = change_set_batches(f"{work}/cells", resolve, COMPACT_EVERY)
