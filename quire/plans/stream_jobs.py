@@ -106,20 +106,19 @@ def recoverable_running_word_count(spark: SparkSession, log_path: str, work_dir:
 def vocabulary_size(spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Number of distinct chatter words so far, reported after every micro-batch.
 
-    A streaming query cannot aggregate its own aggregate, so each micro-batch of the
-    complete running counts is counted and the (batch, n) pair appended to a history.
+    Words are deduplicated in the state store and only first sightings are counted, so
+    each micro-batch costs what it brings rather than the size of the vocabulary. The
+    one-row count is appended to a history as (batch, n) after every micro-batch.
     """
     work = _work(spark, "vocabulary_size", work_dir)
     chatter = topic_text(_log(spark, root, max_files_per_trigger), CHATTER)
-    counts = _word_counts(tokens_glued("text"))(chatter)
+    words = chatter.select(F.explode(tokens_glued("text")).alias("word")).dropDuplicates(["word"])
+    size = words.groupBy().agg(F.count(F.lit(1)).alias("n"))
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        n = batch.count()
-        batch.sparkSession.createDataFrame([(batch_id, n)], "batch bigint, n bigint").write.mode("overwrite").parquet(
-            f"{work}/sizes/batch={batch_id}"
-        )
+        batch.select("n").write.mode("overwrite").parquet(f"{work}/sizes/batch={batch_id}")
 
-    drain(counts, f"{work}/checkpoint", "complete", report)
+    drain(size, f"{work}/checkpoint", "complete", report)
     history = read_partials(spark, f"{work}/sizes", "n bigint, batch bigint")
     return history.orderBy(F.col("batch").desc()).limit(1).select("n")
 
