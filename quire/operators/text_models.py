@@ -29,14 +29,13 @@ FEATURES = 1 << 16  # hashed term slots for the polarity model (held-out quality
 CLUSTER_FEATURES = 1 << 15  # narrower for clustering: every centre is a dense vector of this width
 
 
-def _without_summaries(model: PipelineModel) -> PipelineModel:
+def _without_summaries(model: PipelineModel, spark: SparkSession) -> PipelineModel:
     """The fitted pipeline, saved to the work folder and loaded back.
 
     A freshly fitted model keeps its training summary, which refers to the session, and
     scoring closures capture the model; a loaded model carries no summary, so tasks get
     no session state. The saved model also stays available for later scoring runs.
     """
-    spark = SparkSession.getActiveSession()
     path = run_dir(spark, "models")
     model.write().overwrite().save(path)
     return PipelineModel.load(path)
@@ -75,7 +74,7 @@ def cluster_texts(
     spark = df.sparkSession
     out = run_dir(spark, "clusters")
     try:
-        model = _without_summaries(Pipeline(stages=[*_featurizer(num_features), kmeans]).fit(usable))
+        model = _without_summaries(Pipeline(stages=[*_featurizer(num_features), kmeans]).fit(usable), spark)
         model.transform(usable).select(id_col, F.col("cluster").cast("int")).write.mode("errorifexists").parquet(out)
     finally:
         usable.unpersist()
@@ -101,7 +100,7 @@ def train_polarity(labelled: DataFrame, text_col: str, negative_col: str, num_fe
     lr = LogisticRegression(featuresCol="_q_features", labelCol="_q_label", weightCol="_q_weight",
                             probabilityCol="_q_prob", maxIter=20, regParam=0.001, elasticNetParam=0.0)
     try:
-        return _without_summaries(Pipeline(stages=[*_featurizer(num_features), lr]).fit(rows))
+        return _without_summaries(Pipeline(stages=[*_featurizer(num_features), lr]).fit(rows), labelled.sparkSession)
     finally:
         rows.unpersist()
 
