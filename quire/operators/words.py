@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.operators.ordering import with_global_index
+from quire.functions.text import tokens_literal
+from quire.operators.ordering import with_global_index, with_group_position
 
 
 def explode_tokens(df: DataFrame, tokens: Column, word_col: str = "word") -> DataFrame:
@@ -56,3 +57,17 @@ def words_by_count(counts: DataFrame, sep: str = "+++", chunk_chars: int = 3) ->
         F.array_join(F.transform("_q_parts", lambda p: p["_q_text"]), sep).alias("words"),
         F.col("n_words").cast("bigint").alias("n_words"),
     )
+
+
+def running_word_totals(records: DataFrame) -> DataFrame:
+    """For every word occurrence in (timestamp, partition, offset, text) records, the word's
+    running count up to and including it.
+
+    Occurrences are ordered by (timestamp, partition, offset, pos). The count is a
+    position within the word's group, computed from one range-partitioned sort so that
+    frequent words are spread over many tasks.
+    """
+    toks = records.select("timestamp", "partition", "offset", F.posexplode(tokens_literal("text")).alias("pos", "word"))
+    order = [F.col("timestamp"), F.col("partition"), F.col("offset"), F.col("pos")]
+    ranked = with_group_position(toks, ["word"], order, "total")
+    return ranked.select("partition", "offset", F.col("pos").cast("int").alias("pos"), "word", F.col("total").cast("bigint"))

@@ -32,6 +32,7 @@ from quire.functions.text import (
 )
 from quire.operators import windows as W
 from quire.operators.cells import rows_to_cells
+from quire.operators.words import running_word_totals
 from quire.plans.sql_text import duck_java_split, duck_utf8
 from quire.session import run_dir
 from quire.sinks.cells import read_snapshot
@@ -354,6 +355,20 @@ def window_record_count(spark: SparkSession, root: str, size_s: int = 30, slide_
     return W.roll_up_panes(panes, [], size_s, slide_s)
 
 
+def stream_running_sum(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """For every chatter word occurrence, the word's running count including it.
+
+    The order is (timestamp, partition, offset, token position) over the whole log, and
+    late records belong before records that arrived earlier, so micro-batches land the
+    decoded records and the totals are numbered over everything landed.
+    """
+    work = _work(spark, "stream_running_sum", work_dir)
+    chatter = topic_text(_log(spark, root), CHATTER).select("timestamp", "partition", "offset", "text")
+    drain(chatter, f"{work}/checkpoint", "append", partial_batches(f"{work}/records"))
+    landed = read_partials(spark, f"{work}/records", "timestamp timestamp, partition int, offset bigint, text string, batch bigint")
+    return running_word_totals(landed)
+
+
 def window_line_concat(spark: SparkSession, root: str, size_s: int = 30, slide_s: int = 10, work_dir: str | None = None) -> DataFrame:
     """Chatter lines of each window joined with no separator, in (timestamp, partition, offset) order.
 
