@@ -22,8 +22,18 @@ from pyspark.sql import functions as F
 
 def approx_distinct(df: DataFrame, col: str, lg_k: int = 16) -> DataFrame:
     """One row, ``n_estimate``: the estimated number of distinct values of ``col``."""
-    sketch = df.agg(F.hll_sketch_agg(col, lg_k).alias("_q_s"))
-    return sketch.select(F.hll_sketch_estimate("_q_s").cast("bigint").alias("n_estimate"))
+    return estimate_from_sketches(distinct_sketch(df, col, lg_k))
+
+
+def distinct_sketch(df: DataFrame, col: str, lg_k: int = 16) -> DataFrame:
+    """One row, ``sketch``: a HyperLogLog sketch of the values of ``col``."""
+    return df.agg(F.hll_sketch_agg(col, lg_k).alias("sketch"))
+
+
+def estimate_from_sketches(sketches: DataFrame) -> DataFrame:
+    """One row, ``n_estimate``: distinct values across any number of merged sketches."""
+    merged = sketches.agg(F.hll_union_agg("sketch", True).alias("_q_s"))
+    return merged.select(F.coalesce(F.hll_sketch_estimate("_q_s"), F.lit(0)).cast("bigint").alias("n_estimate"))
 
 
 def _misra_gries(k: int):

@@ -32,6 +32,7 @@ from quire.functions.text import (
 )
 from quire.operators import windows as W
 from quire.operators.cells import rows_to_cells
+from quire.operators.sketches import distinct_sketch, estimate_from_sketches
 from quire.operators.words import running_word_totals
 from quire.plans.sql_text import duck_java_split, duck_utf8
 from quire.session import run_dir
@@ -355,6 +356,23 @@ def window_record_count(spark: SparkSession, root: str, size_s: int = 30, slide_
     return W.roll_up_panes(panes, [], size_s, slide_s)
 
 
+def approx_vocabulary_size(spark: SparkSession, root: str, lg_k: int = 16, work_dir: str | None = None) -> DataFrame:
+    """Estimated number of distinct chatter words, in bounded memory across the stream.
+
+    Every micro-batch lands one HyperLogLog sketch of its words (64 KiB at ``lg_k`` 16);
+    sketches merge exactly, so the estimate over all batches is their union.
+    """
+    work = _work(spark, "approx_vocabulary_size", work_dir)
+    chatter = topic_text(_log(spark, root), CHATTER)
+
+    def sketch(batch: DataFrame) -> DataFrame:
+        return distinct_sketch(batch.select(F.explode(tokens_glued("text")).alias("word")), "word", lg_k)
+
+    drain(chatter, f"{work}/checkpoint", "append", partial_batches(f"{work}/sketches", sketch))
+    landed = read_partials(spark, f"{work}/sketches", "sketch binary, batch bigint")
+    return estimate_from_sketches(landed)
+
+
 def stream_running_sum(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """For every chatter word occurrence, the word's running count including it.
 

@@ -56,7 +56,7 @@ def test_redistribution_colocates_keys(spark, sf001):
 def test_approx_vocabulary_within_bound(spark, sf001):
     from quire.plans import stream_jobs
     exact = stream_jobs.running_word_count(spark, sf001).count()
-    est = J.approx_vocabulary_size(spark, sf001).first()["n_estimate"]
+    est = stream_jobs.approx_vocabulary_size(spark, sf001).first()["n_estimate"]
     assert abs(est - exact) <= 0.02 * exact
 
 

@@ -53,3 +53,15 @@ def test_commit_from_bounds_equals_commit_from_records(spark, sf001):
     assert sorted(log_jobs.offset_ledger_commit(spark, sf001).collect()) == sorted(
         O.commit_offsets(ledger, from_records).collect()
     )
+
+
+def test_sketches_merge_exactly(spark):
+    from quire.operators.sketches import approx_distinct, distinct_sketch, estimate_from_sketches
+
+    words = spark.range(50000).select((F.col("id") % 20011).cast("string").alias("w"))
+    whole = approx_distinct(words, "w").first().n_estimate
+    halves = distinct_sketch(words.where("id % 2 = 0"), "w").unionByName(distinct_sketch(words.where("id % 2 = 1"), "w"))
+    assert estimate_from_sketches(halves).first().n_estimate == whole
+    assert abs(whole - 20011) <= 0.02 * 20011
+    empty = spark.createDataFrame([], "sketch binary")
+    assert estimate_from_sketches(empty).first().n_estimate == 0
