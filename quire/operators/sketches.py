@@ -58,19 +58,30 @@ def _misra_gries(k: int):
     return summarize
 
 
-def frequent_items(df: DataFrame, col: str, share: float, error: float) -> DataFrame:
-    """(item, n_estimate) for items making up at least ``share`` of all rows.
+def counter_budget(error: float) -> int:
+    """Counters each summary keeps so that estimates stay within ``error`` times N."""
+    return math.ceil(1 / error)
+
+
+def item_summaries(df: DataFrame, col: str, k: int) -> DataFrame:
+    """Misra-Gries summaries of ``col``: at most ``k`` (item, count) rows per task, plus one
+    ``is_total`` row per task holding how many items it saw. Summaries of any split of the
+    data (tasks, micro-batches, days) can be merged by ``frequent_from_summaries``."""
+    items = df.select(F.col(col).alias("item")).where(F.col("item").isNotNull())
+    return items.mapInPandas(_misra_gries(k), "item string, count bigint, is_total boolean")
+
 
-    Every item whose count is at least ``share * N`` is reported; none below
-    ``(share - error) * N`` is; each estimate is within ``error * N`` of the count.
-    Each task keeps at most ``ceil(1 / error)`` counters; only the merged counters and a
+def frequent_from_summaries(summaries: DataFrame, share: float, error: float) -> DataFrame:
+    """(item, n_estimate) for items making up at least ``share`` of all items seen.
+
+    Counters are added up by item and pruned by the (k+1)-th largest total; every item
+    at or above ``share * N`` is reported, none below ``(share - error) * N``, and each
+    estimate is within ``error * N`` of the true count. Only the merged counters and a
     single threshold ever meet.
     """
     if not 0 < error < share <= 1:
         raise ValueError("need 0 < error < share <= 1")
-    k = math.ceil(1 / error)
-    items = df.select(F.col(col).alias("item")).where(F.col("item").isNotNull())
-    summaries = items.mapInPandas(_misra_gries(k), "item string, count bigint, is_total boolean")
+    k = counter_budget(error)
     summaries = summaries.checkpoint()
     n_total = summaries.where("is_total").agg(F.sum("count")).first()[0] or 0
     merged = summaries.where(~F.col("is_total")).groupBy("item").agg(F.sum("count").alias("count"))
@@ -79,3 +90,8 @@ def frequent_items(df: DataFrame, col: str, share: float, error: float) -> DataF
     floor = (share - error) * n_total
     estimates = merged.select("item", (F.col("count") - cut).alias("n_estimate"))
     return estimates.where((F.col("n_estimate") > 0) & (F.col("n_estimate") >= F.lit(floor)))
+
+
+def frequent_items(df: DataFrame, col: str, share: float, error: float) -> DataFrame:
+    """(item, n_estimate) for items making up at least ``share`` of all rows of ``df``."""
+    return frequent_from_summaries(item_summaries(df, col, counter_budget(error)), share, error)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.text import decode_utf8, encode_utf8, format_message, tokens_glued, tokens_literal
+from quire.functions.text import decode_utf8, encode_utf8, format_message, tokens_literal
 from quire.operators import offsets as O
 from quire.operators.ordering import with_global_index
-from quire.operators.sketches import frequent_items
 from quire.plans.sql_text import duck_java_split, duck_utf8
 from quire.session import new_version_folder, run_dir
 from quire.sinks.cells import write_snapshot
@@ -113,17 +112,6 @@ def word_message_format(spark: SparkSession, root: str, prefix: str = "I'm ", su
     return toks.select("partition", "offset", F.col("pos").cast("int").alias("pos"), format_message("word", prefix, suffix).alias("message"))
 
 
-def _chatter_glued_words(spark: SparkSession, root: str) -> DataFrame:
-    chatter = topic_text(_log(spark, root), DEFAULT_TOPIC)
-    return chatter.select(F.explode(tokens_glued("text")).alias("word"))
-
-
-def approx_frequent_words(spark: SparkSession, root: str, share: float = 0.001, error: float = 0.0001) -> DataFrame:
-    """Chatter words making up at least ``share`` of all tokens, with counts within ``error``."""
-    found = frequent_items(_chatter_glued_words(spark, root), "word", share, error)
-    return found.select(F.col("item").alias("word"), F.col("n_estimate").cast("bigint"))
-
-
 # ---- Expected-result SQL (DuckDB) stating what the jobs above return, with default parameters.
 
 LOG_OFFSET_BOUNDS_SQL = """

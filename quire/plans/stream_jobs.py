@@ -32,7 +32,13 @@ from quire.functions.text import (
 )
 from quire.operators import windows as W
 from quire.operators.cells import rows_to_cells
-from quire.operators.sketches import distinct_sketch, estimate_from_sketches
+from quire.operators.sketches import (
+    counter_budget,
+    distinct_sketch,
+    estimate_from_sketches,
+    frequent_from_summaries,
+    item_summaries,
+)
 from quire.operators.words import running_word_totals
 from quire.plans.sql_text import duck_java_split, duck_utf8
 from quire.session import run_dir
@@ -373,6 +379,28 @@ def approx_vocabulary_size(spark: SparkSession, root: str, lg_k: int = 16, work_
     return estimate_from_sketches(landed)
 
 
+def approx_frequent_words(
+    spark: SparkSession, root: str, share: float = 0.001, error: float = 0.0001, work_dir: str | None = None
+) -> DataFrame:
+    """Chatter words making up at least ``share`` of all tokens, counts within ``error``.
+
+    Every micro-batch lands Misra-Gries summaries of at most ``1/error`` counters per
+    task; the summaries of all batches merge into the report, so memory never depends
+    on the number of distinct words.
+    """
+    work = _work(spark, "approx_frequent_words", work_dir)
+    chatter = topic_text(_log(spark, root), CHATTER)
+    k = counter_budget(error)
+
+    def summarize(batch: DataFrame) -> DataFrame:
+        return item_summaries(batch.select(F.explode(tokens_glued("text")).alias("word")), "word", k)
+
+    drain(chatter, f"{work}/checkpoint", "append", partial_batches(f"{work}/summaries", summarize))
+    landed = read_partials(spark, f"{work}/summaries", "item string, count bigint, is_total boolean, batch bigint")
+    found = frequent_from_summaries(landed.drop("batch"), share, error)
+    return found.select(F.col("item").alias("word"), F.col("n_estimate").cast("bigint"))
+
+
 def stream_running_sum(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """For every chatter word occurrence, the word's running count including it.
 

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import offsets as O
 from quire.plans import log_jobs as J
+from quire.plans import stream_jobs
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -54,18 +55,16 @@ def test_redistribution_colocates_keys(spark, sf001):
 
 
 def test_approx_vocabulary_within_bound(spark, sf001):
-    from quire.plans import stream_jobs
     exact = stream_jobs.running_word_count(spark, sf001).count()
     est = stream_jobs.approx_vocabulary_size(spark, sf001).first()["n_estimate"]
     assert abs(est - exact) <= 0.02 * exact
 
 
 def test_approx_frequent_words_bounds(spark, sf001):
-    words = J._chatter_glued_words(spark, sf001)
-    exact = {r.word: r["count"] for r in words.groupBy("word").count().collect()}
+    exact = {r.word: r.n for r in stream_jobs.running_word_count(spark, sf001).collect()}
     n = sum(exact.values())
     share, error = 0.001, 0.0001
-    got = {r.word: r.n_estimate for r in J.approx_frequent_words(spark, sf001, share, error).collect()}
+    got = {r.word: r.n_estimate for r in stream_jobs.approx_frequent_words(spark, sf001, share, error).collect()}
     for w, c in exact.items():
         if c >= share * n:
             assert w in got
