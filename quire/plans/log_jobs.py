@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.text import decode_utf8, encode_utf8, format_message, tokens_literal
+from quire.functions.text import decode_utf8, encode_utf8
 from quire.operators import offsets as O
 from quire.operators.ordering import with_global_index
 from quire.plans.sql_text import duck_java_split, duck_utf8
 from quire.session import new_version_folder, run_dir
 from quire.sinks.cells import write_snapshot
 from quire.sinks.log import publish
-from quire.sources.log import read_log, topic_text
+from quire.sources.log import read_log
 from quire.sources.tables import read_table, table_path
 
 DEFAULT_GROUP = "wordcount-live"
@@ -101,17 +101,6 @@ def indexed_list_producer(
     return spark.read.parquet(f"{target}/{topic}").select("position", "key", "value")
 
 
-def _chatter_tokens(spark: SparkSession, root: str) -> DataFrame:
-    chatter = topic_text(_log(spark, root), DEFAULT_TOPIC)
-    return chatter.select("timestamp", "partition", "offset", F.posexplode(tokens_literal("text")).alias("pos", "word"))
-
-
-def word_message_format(spark: SparkSession, root: str, prefix: str = "I'm ", suffix: str = "!") -> DataFrame:
-    """Every chatter word wrapped in a fixed sentence, with its record and token position."""
-    toks = _chatter_tokens(spark, root)
-    return toks.select("partition", "offset", F.col("pos").cast("int").alias("pos"), format_message("word", prefix, suffix).alias("message"))
-
-
 # ---- Expected-result SQL (DuckDB) stating what the jobs above return, with default parameters.
 
 LOG_OFFSET_BOUNDS_SQL = """

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import (
     decode_utf8,
     encode_utf8,
+    format_message,
     tokens_glued,
     tokens_literal,
     tokens_nonempty,
@@ -401,6 +402,23 @@ def approx_frequent_words(
     return found.select(F.col("item").alias("word"), F.col("n_estimate").cast("bigint"))
 
 
+def word_message_format(
+    spark: SparkSession, root: str, prefix: str = "I'm ", suffix: str = "!", work_dir: str | None = None
+) -> DataFrame:
+    """Every chatter word wrapped in a fixed sentence, with its record and token position.
+
+    A stateless stream written by the exactly-once file sink.
+    """
+    work = _work(spark, "word_message_format", work_dir)
+    chatter = topic_text(_log(spark, root), CHATTER)
+    toks = chatter.select("partition", "offset", F.posexplode(tokens_literal("text")).alias("pos", "word"))
+    messages = toks.select(
+        "partition", "offset", F.col("pos").cast("int").alias("pos"), format_message("word", prefix, suffix).alias("message")
+    )
+    drain(messages, f"{work}/checkpoint", "append", sink_format="parquet", sink_path=f"{work}/messages")
+    return spark.read.parquet(f"{work}/messages")
+
+
 def stream_running_sum(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """For every chatter word occurrence, the word's running count including it.
 

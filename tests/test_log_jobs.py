@@ -14,7 +14,6 @@ CASES = [
     (J.offset_resumed_consumer, J.OFFSET_RESUMED_CONSUMER_SQL),
     (J.redistribute_by_key, J.REDISTRIBUTE_BY_KEY_SQL),
     (J.indexed_list_producer, J.INDEXED_LIST_PRODUCER_SQL),
-    (J.word_message_format, J.WORD_MESSAGE_FORMAT_SQL),
 ]
 
 

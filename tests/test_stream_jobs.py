@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quire.plans import stream_jobs as J
-from quire.plans.log_jobs import STREAM_RUNNING_SUM_SQL
+from quire.plans.log_jobs import STREAM_RUNNING_SUM_SQL, WORD_MESSAGE_FORMAT_SQL
 from quire.session import run_dir
 from quire.sources.tables import table_path
 from tests.compare import assert_same_rows
@@ -22,6 +22,7 @@ CASES = [
     (J.window_record_count, J.WINDOW_RECORD_COUNT_SQL),
     (J.window_line_concat, J.WINDOW_LINE_CONCAT_SQL),
     (J.stream_running_sum, STREAM_RUNNING_SUM_SQL),
+    (J.word_message_format, WORD_MESSAGE_FORMAT_SQL),
 ]
 
 
