@@ -6,14 +6,18 @@ state and outputs live in ``work_dir`` (a fresh folder below the session's work
 unless the caller names one); running a job again with the same ``work_dir`` continues
 from its checkpoint instead of starting over.
 
-Two shapes recur:
+Three shapes recur:
 
-* running totals (all-time word counts, message count) are streaming aggregations kept
-  in the state store, emitted in complete or update mode and written per micro-batch as
-  table versions;
+* running totals (all-time word counts, message count, vocabulary size) are streaming
+  aggregations or deduplications kept in the state store, emitted in complete or update
+  mode and written per micro-batch as table versions or change sets;
 * windowed counts accept records however late they arrive, so instead of holding every
   window open in the state store, each micro-batch is pre-aggregated into panes and
-  landed; the final result rolls the landed panes up.
+  landed; the final result rolls the landed panes up;
+* mergeable summaries (HyperLogLog sketches, Misra-Gries counters) are landed per
+  micro-batch and merged when read, and results ordered over the whole log (running
+  totals per occurrence, window texts) land the decoded records and order them once.
+Stateless maps (relay, word messages, blocklist filter) go to the exactly-once file sink.
 """
 
 from __future__ import annotations
