@@ -7,4 +7,4 @@ over Structured Streaming, and ``plans`` wires them into runnable jobs that take
 folder of input tables.
 """
 
-__all__ = ["session"]
+__all__ = ["functions", "operators", "plans", "session", "sinks", "sources", "streaming"]
