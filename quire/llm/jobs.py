@@ -4,10 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quire.llm.boilerplate import without_boilerplate
+from quire.llm.mixing import mixed
 from quire.llm.near_copies import near_copy_groups
 from quire.sources.tables import read_table
 
 
+def documents_without_template_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the lines that stand all over its source."""
+    return without_boilerplate(read_table(spark, tables, "documents"))
+
+
+def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The weight of every document's source and the document's places in a training run."""
+    places = mixed(read_table(spark, tables, "documents"))
+    return places.select("doc_id", "source", "weight", "places")
+
+
 def near_copies_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint and near-copy group of every document."""
     return near_copy_groups(read_table(spark, tables, "documents"))
