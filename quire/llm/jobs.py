@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quire.llm.archives import capture_report, read_archives, write_archives
 from quire.llm.boilerplate import without_boilerplate
 from quire.llm.mixing import mixed
 from quire.llm.near_copies import near_copy_groups
+from quire.session import run_dir
 from quire.sources.tables import read_table
 
 
@@ -21,6 +23,13 @@ def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
     return places.select("doc_id", "source", "weight", "places")
 
 
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Length, digest and record type of every page, read back from archives written first."""
+    folder = run_dir(spark, "archives")
+    write_archives(read_table(spark, tables, "pages"), folder)
+    return capture_report(read_archives(spark, folder))
+
+
 def near_copies_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint and near-copy group of every document."""
     return near_copy_groups(read_table(spark, tables, "documents"))
