@@ -3,15 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quire.llm.archives import capture_report, read_archives, write_archives
 from quire.llm.boilerplate import without_boilerplate
 from quire.llm.mixing import mixed
 from quire.llm.near_copies import near_copy_groups
+from quire.llm.quality import fit_quality, quality_score
+from quire.llm.sampling import held_out, label_sample
 from quire.session import run_dir
 from quire.sources.tables import read_table
 
 
+LABELLED_TEXTS = 4000  # of each label, to fit the quality model on
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality score of every document, by a model fitted on labels outside the held-out third."""
+    docs = read_table(spark, tables, "documents")
+    labels = read_table(spark, tables, "labels").where(~held_out("doc_id") & F.col("quality").isin(0, 1))
+    chosen, shares = label_sample(labels, "quality", "doc_id", LABELLED_TEXTS)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "quality")), "doc_id")
+    weights = fit_quality(sample, "text", "quality", shares)
+    scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), quality_score(F.col("text"), weights).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def documents_without_template_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the lines that stand all over its source."""
     return without_boilerplate(read_table(spark, tables, "documents"))

@@ -123,7 +123,8 @@ def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
     reach = max_distance // parts
     edges = [64 * k // parts for k in range(parts + 1)]
     total = prints.count()
-    sample = prints.select("bits").orderBy(F.xxhash64("bits")).limit(SAMPLE).toPandas()["bits"]
+    draw = F.pmod(F.xxhash64("bits"), F.lit(1 << 30))
+    sample = prints.where(draw < int((1 << 30) * min(1.0, SAMPLE / max(1, total)))).select("bits").toPandas()["bits"]
     sample = sample.to_numpy(np.int64).view(np.uint64)
 
     def block(bits: np.ndarray, k: int) -> np.ndarray:
