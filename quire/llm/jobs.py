@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.archives import capture_report, read_archives, write_archives
 from quire.llm.boilerplate import without_boilerplate
+from quire.llm.languages import LanguageModel, fit_languages, language
 from quire.llm.mixing import mixed
 from quire.llm.near_copies import near_copy_groups
 from quire.llm.quality import fit_quality, quality_score
@@ -16,6 +17,7 @@ from quire.sources.tables import read_table
 
 
 LABELLED_TEXTS = 4000  # of each label, to fit the quality model on
+LANGUAGE_TEXTS = 500  # of each language, to fit the language model on
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
@@ -47,6 +49,19 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     return capture_report(read_archives(spark, folder))
 
 
+def learnt_languages(docs: DataFrame) -> LanguageModel:
+    """A language model fitted on documents of known language outside the held-out third."""
+    sample, _ = label_sample(docs.where(~held_out("doc_id")), "lang", "doc_id", LANGUAGE_TEXTS)
+    return fit_languages(sample, "text", "lang")
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The predicted language of every document, and how certain it is."""
+    docs = read_table(spark, tables, "documents")
+    found = docs.select("doc_id", held_out("doc_id").alias("held_out"), language(F.col("text"), learnt_languages(docs)).alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
+
+
 def near_copies_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint and near-copy group of every document."""
     return near_copy_groups(read_table(spark, tables, "documents"))
