@@ -10,6 +10,7 @@ from quire.llm.boilerplate import without_boilerplate
 from quire.llm.languages import LanguageModel, fit_languages, language
 from quire.llm.mixing import mixed
 from quire.llm.near_copies import near_copy_groups
+from quire.llm.neighbours import nearest_neighbours
 from quire.llm.quality import fit_quality, quality_score
 from quire.llm.sampling import held_out, label_sample
 from quire.session import run_dir
@@ -65,3 +66,9 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint and near-copy group of every document."""
     return near_copy_groups(read_table(spark, tables, "documents"))
+
+
+def similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest of all vectors for every twentieth vector."""
+    vectors = read_table(spark, tables, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
