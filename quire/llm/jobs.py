@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.archives import capture_report, read_archives, write_archives
+from quire.llm.benchmarks import benchmark_passages
 from quire.llm.boilerplate import without_boilerplate
 from quire.llm.languages import LanguageModel, fit_languages, language
 from quire.llm.mixing import mixed
@@ -63,6 +64,11 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
+def leaked_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the place."""
+    return benchmark_passages(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
 def near_copies_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint and near-copy group of every document."""
     return near_copy_groups(read_table(spark, tables, "documents"))
