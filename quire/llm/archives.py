@@ -189,9 +189,9 @@ def capture_report(captures: DataFrame) -> DataFrame:
     key = lambda c: F.split_part(c, F.lit(":"), F.lit(3)).try_cast("long")
     read = captures.select("name", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("bytes"), F.sha1("payload").alias("digest"))
     read = stored(read, "captures")
-    full = read.where("record_type = 'response'").groupBy(F.col("name").alias("target")).agg(
+    full = stored(read.where("record_type = 'response'").groupBy(F.col("name").alias("target")).agg(
         F.first("bytes").alias("full_bytes"), F.first("digest").alias("full_digest")
-    )
+    ), "full-payloads")
     return read.join(full, F.col("refers_to") == F.col("target"), "left").select(
         key(F.col("name")).alias("page_id"), F.coalesce("bytes", "full_bytes").alias("payload_bytes"),
         F.coalesce("digest", "full_digest").alias("payload_digest"), "record_type", key(F.col("refers_to")).alias("refers_to"),
