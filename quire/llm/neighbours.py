@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 
 from quire.llm.stored import stored
 
-LIST_SIZE = 2048  # vectors aimed at in a list, and at most in a part of one
+LIST_SIZE = 8192  # vectors aimed at in a list, and at most in a part of one
 MAX_LISTS = 4096
 SAMPLE_PER_LIST = 16  # vectors for each centroid, to fit it on
 LLOYD_STEPS = 10
 DEGREE = 16  # links of each centroid in the graph
-COPIES = 3  # lists a vector may be in
+QUERY_BLOCK = 1 << 16  # queries sent to one task at most, on average
+CELLS = 1 << 22  # inner products held at a time
+COPIES = 2  # lists a vector may be in
 BOUNDARY = 1.03  # times the distance to the nearest centroid
 PROBES = 64  # queries answered exactly to measure the ratio
 RECALL = 0.97
@@ -104,17 +106,20 @@ class ListIndex:
 def _best(queries: np.ndarray, own: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query position, vector position, score) of each query's ``k`` best, ties to smaller ids."""
     rows, places, scores = [], [], []
-    products = queries @ vectors.T
-    products[own[:, None] == ids[None]] = -np.inf
-    keep = min(k, len(ids))
-    limits = np.partition(products, len(ids) - keep, axis=1)[:, len(ids) - keep]
-    for q, (row, limit) in enumerate(zip(products, limits)):
-        near = np.flatnonzero((row >= limit - 1e-9 * abs(limit)) & (row > -np.inf)) if limit > -np.inf else np.flatnonzero(row > -np.inf)
-        exact = (vectors[near] * queries[q]).sum(1)  # the same for equal vectors wherever they stand
-        order = np.lexsort((ids[near], -exact))[:k]
-        rows.append(np.full(len(order), q))
-        places.append(near[order])
-        scores.append(exact[order])
+    nth = len(ids) - min(k, len(ids))
+    step = max(1, CELLS // len(ids))
+    for at in range(0, len(queries), step):
+        products = queries[at : at + step] @ vectors.T
+        products[own[at : at + step, None] == ids[None]] = -np.inf
+        limits = np.partition(products, nth, axis=1)[:, nth]
+        for q, (row, limit) in enumerate(zip(products, limits), at):
+            # Rounding may differ between equal vectors here, so ties are settled on exact scores.
+            near = np.flatnonzero((row > -np.inf) & (row >= limit - 1e-9 * min(abs(limit), 1e300)))
+            exact = (vectors[near] * queries[q]).sum(1)
+            order = np.lexsort((ids[near], -exact))[:k]
+            rows.append(np.full(len(order), q))
+            places.append(near[order])
+            scores.append(exact[order])
     return np.concatenate(rows), np.concatenate(places), np.concatenate(scores)
 
 
@@ -206,7 +211,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     listed = postings.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).drop("parts")
     asking = asked.mapInPandas(ask, schema).join(parts, "list")
     asking = asking.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    found = asking.groupBy("list", "part").cogroup(listed.groupBy("list", "part")).applyInPandas(
+    blocks = -(-asked.count() // QUERY_BLOCK) or 1
+    asking = asking.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    listed = listed.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    meeting = ["list", "part", "block"]
+    found = asking.groupBy(*meeting).cogroup(listed.groupBy(*meeting)).applyInPandas(
         search, f"query_id long, {id_col} long, score double"
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), id_col)
