@@ -12,6 +12,7 @@ from quire.llm.languages import LanguageModel, fit_languages, language
 from quire.llm.mixing import mixed
 from quire.llm.near_copies import near_copy_groups
 from quire.llm.neighbours import nearest_neighbours
+from quire.llm.personal import personal_data, span_report
 from quire.llm.quality import fit_quality, quality_score
 from quire.llm.sampling import held_out, label_sample
 from quire.session import run_dir
@@ -69,6 +70,11 @@ def leaked_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
     return benchmark_passages(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
 
 
+def personal_data_in_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    return span_report(personal_data(read_table(spark, tables, "documents")))
+
+
 def near_copies_of_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint and near-copy group of every document."""
     return near_copy_groups(read_table(spark, tables, "documents"))
