@@ -1,25 +1,59 @@
 """From raw documents to a training mix, one stored table after each stage.
 
 Every stage is a function of (spark, docs, tables folder) over all rows that the stage
-before it kept.
+before it kept. All but the last return the columns of the documents table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quire.llm.benchmarks import without_benchmark_passages
+from quire.llm.boilerplate import without_boilerplate
+from quire.llm.jobs import learnt_languages
+from quire.llm.languages import UNKNOWN, language
+from quire.llm.mixing import mixed
 from quire.llm.near_copies import without_near_copies
 from quire.llm.stored import stored
 from quire.sources.tables import read_table
 
+MIN_CERTAINTY = 0.2  # of the language; texts below it are in none of the languages learnt
+
+
+def in_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Documents whose language can be told."""
+    found = docs.withColumn("_found", language(F.col("text"), learnt_languages(docs)))
+    sure = (F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= MIN_CERTAINTY)
+    return found.where(sure).drop("_found")
+
+
+def without_template_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Documents without the lines that stand all over their source."""
+    return without_boilerplate(docs).drop("dropped_lines").withColumn("n_chars", F.length("text").cast("long"))
+
 
 def one_of_each_copy(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of near copies."""
     return without_near_copies(docs)
 
 
+def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    return without_benchmark_passages(docs, read_table(spark, tables, "benchmark"))
+
+
+def in_training_order(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Documents with the weight of their source and their places in a training run."""
+    return mixed(docs)
+
+
 STAGES = [
+    ("language", in_known_language),
+    ("template_lines", without_template_lines),
     ("near_duplicates", one_of_each_copy),
+    ("benchmark_passages", without_benchmark_items),
+    ("source_mix", in_training_order),
 ]
 
 

@@ -65,10 +65,10 @@ def benchmark_passages(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text", min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """(id, item, first_word, similarity) for every document and benchmark item it holds.
+    """(id, item, first_word, similarity, text_key) for every document and benchmark item it holds.
 
     The place given is the most similar one, or the first of equals; ``first_word`` counts
-    words from 0. Null and empty texts hold nothing, items of
+    words from 0, and ``text_key`` is the XXH64 of the text. Null and empty texts hold nothing, items of
     fewer than five words aren't looked for, and rows repeated with the same id and text
     are reported once. Rows without an id are reported with a null id.
     """
@@ -104,4 +104,12 @@ def benchmark_passages(
     alike = near.withColumn("similarity", _similarity(F.col("window"), F.col("item_shingles"))).where(F.col("similarity") >= min_similarity)
     return alike.groupBy("id", "text_key", "item").agg(
         F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best")
-    ).select(F.col("id").alias(id_col), F.col("item").alias(item_col), (-F.col("best.back")).alias("first_word"), F.col("best.similarity").alias("similarity"))
+    ).select(F.col("id").alias(id_col), F.col("item").alias(item_col), (-F.col("best.back")).alias("first_word"), F.col("best.similarity").alias("similarity"), "text_key")
+
+
+def without_benchmark_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without those that hold a benchmark item, exact or slightly changed."""
+    found = benchmark_passages(docs, items, id_col, text_col).select(F.col(id_col).alias("_id"), F.col("text_key").alias("_key"))
+    found = stored(found.distinct(), "leaks")
+    same = docs[id_col].eqNullSafe(found["_id"]) & (F.xxhash64(docs[text_col]) == found["_key"])
+    return docs.join(found, same, "left_anti")
