@@ -14,6 +14,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 UNSEEN = frozenset("head title script style noscript template svg math iframe object canvas audio video map".split())
 #: Elements that end when one of the given elements starts, unless a container stands between.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
+ENDING = frozenset().union(*ENDED_BY.values())
 HOLDERS = frozenset("ul ol dl table thead tbody tfoot select".split())
 
 TAGS = {
@@ -23,7 +24,7 @@ TAGS = {
     )
     for tag in tags.split()
 }
-#: Words in class, id and role attributes, by what they say about an element.
+#: Tags and words in class, id and role attributes, by what they say about an element.
 ROLES = {
     "menu": "nav menu navbar navigation breadcrumb breadcrumbs topbar toolbar pager pagination tabs",
     "head": "header masthead logo branding",
@@ -37,6 +38,8 @@ ROLES = {
 }
 ROLE_BIT = {word: 1 << k for k, words in enumerate(ROLES.values()) for word in words.split()}
 N_TAGS, N_ROLES = max(TAGS.values()) + 1, len(ROLES)
+CONTENT = 1 << list(ROLES).index("content")
+FAR = 99  # steps to an element that isn't there
 
 
 class PageTree(HTMLParser):
@@ -70,14 +73,14 @@ class PageTree(HTMLParser):
         named = dict(attrs)
         words = re.findall("[a-z]+", " ".join(named.get(k) or "" for k in ("class", "id", "role")).lower())
         role = 0
-        for word in words:
+        for word in (tag, *words):
             role |= ROLE_BIT.get(word, 0)
         parent = self._open[-1]
         self._open.append(len(self.tags))
         self.tags.append(tag)
         self.parents.append(parent)
         self.roles.append(role)
-        self.labels.append(int(named.get("data-keep", self.labels[parent])))
+        self.labels.append({"0": 0, "1": 1}.get(named.get("data-keep"), self.labels[parent]))
         self.link_chars.append(0)
         self._links = 0
 
@@ -101,6 +104,10 @@ class PageTree(HTMLParser):
             if self._links:
                 self.link_chars[at] += len(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """In HTML anything that starts with ``<![`` is a comment up to the next ``>``."""
+        return self.parse_bogus_comment(i, report)
+
     def _close_to(self, depth: int | None) -> None:
         if depth is not None:
             self.texts.append((self._open[-1], None))
@@ -110,6 +117,8 @@ class PageTree(HTMLParser):
     def _end_implied(self, tag: str) -> None:
         if self.tags[self._open[-1]] == "p":
             self._close_to(len(self._open) - 1)
+        if tag not in ENDING:
+            return
         for depth in range(len(self._open) - 1, 0, -1):
             over = self.tags[self._open[depth]]
             if tag in ENDED_BY.get(over, ()):
@@ -150,6 +159,12 @@ class PageTree(HTMLParser):
             around[k] = around[up] | self.roles[up]
             used[up] += 1
             largest[up] = max(largest[up], size[k])
+        # Steps up to the nearest element that says it holds the article, or something else.
+        to_article, to_other = [FAR] * n, [FAR] * n
+        for k in range(1, n):
+            up, role = self.parents[k], self.roles[k]
+            to_article[k] = 0 if role & CONTENT else min(FAR, to_article[up] + 1)
+            to_other[k] = 0 if role & ~CONTENT else min(FAR, to_other[up] + 1)
         up = np.maximum(self.parents, 0)
         size, links, below, children = (np.array(x, float) for x in (size, links, below, children))
         tag = np.array([TAGS.get(t, N_TAGS) for t in self.tags])
@@ -157,7 +172,7 @@ class PageTree(HTMLParser):
         numbers = [
             depth, np.log1p(size), np.log1p(own), links / np.maximum(size, 1), size / max(1, seen), np.log1p(size / below),
             np.array(stops) / np.maximum(size, 1), children, place, children[up], size / np.array(largest)[up],
-            np.maximum(before, 0) / max(1, seen), np.log1p(size[up]),
+            np.maximum(before, 0) / max(1, seen), np.log1p(size[up]), to_article, to_other,
         ]
         return np.column_stack([
             *numbers, tag[:, None] == np.arange(N_TAGS), tag[up][:, None] == np.arange(N_TAGS),

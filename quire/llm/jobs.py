@@ -9,6 +9,7 @@ from quire.llm.archives import capture_report, read_archives, write_archives
 from quire.llm.benchmarks import benchmark_passages
 from quire.llm.boilerplate import without_boilerplate
 from quire.llm.languages import LanguageModel, fit_languages, language
+from quire.llm.main_text import fit_main_text, main_text
 from quire.llm.mixing import mixed
 from quire.llm.near_copies import near_copy_groups
 from quire.llm.neighbours import nearest_neighbours
@@ -52,6 +53,13 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     return capture_report(read_archives(spark, folder))
 
 
+def articles_of_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page and its length."""
+    pages = read_table(spark, tables, "pages")
+    found = pages.select("page_id", "url", main_text(F.col("html"), fit_main_text(pages)).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def learnt_languages(docs: DataFrame) -> LanguageModel:
     """A language model fitted on documents of known language outside the held-out third."""
     sample, _ = label_sample(docs.where(~held_out("doc_id")), "lang", "doc_id", LANGUAGE_TEXTS)

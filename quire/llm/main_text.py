@@ -80,7 +80,8 @@ class LayoutMaker:
         return self._part("talk", "div", f"<h3>{self._words(2)}</h3>{each}")
 
     def _article(self) -> str:
-        blocks = [f"<h1>{self._words(12)}</h1>"] * self._chance(0.9)
+        title = f"<h1>{self._words(12)}</h1>"
+        blocks = [f"<header>{title}</header>" if self._chance(0.1) else title] * self._chance(0.9)
         for _ in range(self.rng.integers(1, 4) if self._chance(0.4) else self.rng.integers(1, 25)):
             kind = self.rng.random()
             text = self._prose()
