@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.text import decode_utf8
-from quire.operators.joins import join_small
 
 CELL = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = ["row_key", "family", "qualifier", "ts", "value"]
@@ -112,7 +111,7 @@ def retention(cells: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFra
     the whole row goes, fresh cells included. A cell exactly at ``cutoff`` is fresh.
     """
     expired = expired_keys(cells, cutoff)
-    kept = join_small(cells, expired, ["row_key"], "left_anti", count_first=False)
+    kept = cells.join(expired, "row_key", "left_anti")
     return kept, expired
 
 

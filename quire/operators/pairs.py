@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quire.functions.text import chomp_cr
-from quire.operators.ordering import with_group_position
+from quire.operators.joins import join_null_safe
+from quire.operators.ordering import with_running_total
 
 _INT_FIELD = r"^[+-]?[0-9]+\z"
+RUN = 1 << 14  # positions of equal pairs written out by one row
 
 
 def _strict_int(field: Column, what: str) -> Column:
@@ -39,10 +41,21 @@ def parse_int_pairs(lines: DataFrame, value_col: str = "value") -> DataFrame:
 def secondary_sort(pairs: DataFrame, key: str = "first", order: str = "second", pos_col: str = "pos") -> DataFrame:
     """Number the rows of each key group by ``order``, from 1; duplicates are kept.
 
-    Positions come from one range-partitioned sort over (key, order), so a key holding
-    a third of all rows is spread over many tasks instead of one.
+    Equal pairs are counted first and only different ones are sorted, by ranges of
+    (key, order), so neither a hot key nor a hot pair has to fit in one task. The counts
+    are then written out as rows again, ``RUN`` positions at a time.
     """
-    return with_group_position(pairs, [key], [F.col(order)], pos_col).select(key, pos_col, order)
+    counted = pairs.groupBy(key, order).agg(F.count(F.lit(1)).alias("_q_n"))
+    summed = with_running_total(counted, [key, order], "_q_n", "_q_upto")
+    before = F.col("_q_upto") - F.col("_q_n")
+    firsts = summed.groupBy(key).agg(F.min(before).alias("_q_first"))
+    placed = join_null_safe(summed, firsts, [key]).withColumn("_q_from", before - F.col("_q_first") + 1)
+    last = F.col("_q_from") + F.col("_q_n") - 1
+    runs = placed.select(key, order, last.alias("_q_last"), F.explode(F.sequence("_q_from", last, F.lit(RUN).cast("bigint"))).alias("_q_from"))
+    run = F.sequence("_q_from", F.least("_q_last", F.col("_q_from") + (RUN - 1)))
+    # A stated number of tasks: these rows are small until they are written out.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return runs.repartition(tasks, key, order, "_q_from").select(key, F.explode(run).alias(pos_col), order)
 
 
 def sum_by_key(df: DataFrame, key: str, value: str) -> DataFrame:
@@ -57,7 +70,8 @@ def observed_sum(df: DataFrame, value: str, name: str = "pair_sum") -> tuple[Dat
     observation holds ``total`` and ``pairs`` from that same pass.
     """
     obs = Observation(name)
-    watched = df.observe(obs, F.sum(value).cast("bigint").alias("total"), F.count(F.lit(1)).alias("pairs"))
+    total = F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+    watched = df.observe(obs, total.alias("total"), F.count(F.lit(1)).alias("pairs"))
     return watched, obs
 
 

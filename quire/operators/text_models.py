@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 from quire.functions.text import tokens_normalized
 from quire.session import run_dir
 
-FEATURES = 1 << 16  # hashed term slots for the polarity model (held-out quality equals 2^18)
-CLUSTER_FEATURES = 1 << 15  # narrower for clustering: every centre is a dense vector of this width
+FEATURES = 1 << 16  # hashed term slots (held-out quality of the polarity model equals 2^18)
 
 
 def _without_summaries(model: PipelineModel, spark: SparkSession) -> PipelineModel:
@@ -57,7 +56,7 @@ def _with_tokens(df: DataFrame, text_col: str) -> DataFrame:
 
 def cluster_texts(
     df: DataFrame, id_col: str, text_col: str, k: int = 16, seed: int = 7, max_iter: int = 20,
-    num_features: int = CLUSTER_FEATURES,
+    num_features: int = FEATURES,
 ) -> DataFrame:
     """(id, cluster): each text's cluster among ``k`` groups of similar word use.
 

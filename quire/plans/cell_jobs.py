@@ -17,7 +17,6 @@ from quire.functions.text import decode_utf8, tokens_normalized, utf16_length
 from quire.operators import cells as C
 from quire.operators.words import word_count
 from quire.plans.sql_text import duck_utf16_length, duck_utf8
-from quire.operators.joins import join_small
 from quire.session import next_version, run_dir, version_folder
 from quire.sinks.cells import write_snapshot
 from quire.sinks.text import read_lines, text_sink_version
@@ -105,8 +104,8 @@ def purge_snapshot(spark: SparkSession, cells: DataFrame, cutoff: dt.datetime, b
     """Write ``cells`` without the rows having a cell older than ``cutoff`` as a new version.
 
     The expired keys are computed once and stored first (``expired_keys/v=N``), then
-    the table is anti-joined with the stored keys, whose size is known before deciding
-    whether to broadcast them. Their count goes to ``expired_count/v=N``. Returns the
+    the table is anti-joined with the stored keys, whose size Spark knows when it picks
+    the join. Their count goes to ``expired_count/v=N``. Returns the
     snapshot folder ``v=N``.
     """
     version = next_version(spark, base)
@@ -115,7 +114,7 @@ def purge_snapshot(spark: SparkSession, cells: DataFrame, cutoff: dt.datetime, b
     C.expired_keys(cells, cutoff).write.mode("errorifexists").parquet(keys_path)
     expired = spark.read.parquet(keys_path)
     n = expired.count()
-    kept = join_small(cells, expired, ["row_key"], "left_anti")
+    kept = cells.join(expired, "row_key", "left_anti")
     path = write_snapshot(kept, base, version=version, cluster_by=["row_key"])
     spark.createDataFrame([(n,)], "expired_rows bigint").write.mode("errorifexists").json(f"{base}/expired_count/{label}")
     return path
@@ -144,7 +143,8 @@ def topic_post_extract(
 ) -> DataFrame:
     """Posts of the given topic ids written in ``[start, end)``: sub_id, mid and text."""
     rows = _post_fields(spark, root, EXTRACT_FIELDS, start, end)
-    return rows.where(F.col("sub_id").isin(ids or TOPIC_IDS)).select("row_key", "sub_id", "mid", "text")
+    wanted = TOPIC_IDS if ids is None else ids
+    return rows.where(F.col("sub_id").isin(wanted)).select("row_key", "sub_id", "mid", "text")
 
 
 def post_length_extract(

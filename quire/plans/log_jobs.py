@@ -10,7 +10,7 @@ from quire.operators import offsets as O
 from quire.operators.ordering import with_global_index
 from quire.plans.sql_text import duck_java_split, duck_utf8
 from quire.session import new_version_folder, run_dir
-from quire.sinks.cells import write_snapshot
+from quire.sinks.cells import read_snapshot, write_snapshot
 from quire.sinks.log import publish
 from quire.sources.log import read_log
 from quire.sources.tables import read_table, table_path
@@ -38,13 +38,35 @@ def resume_offsets(spark: SparkSession, root: str, group: str = DEFAULT_GROUP, t
     return O.resume_offsets(_ledger(spark, root), bounds, group, topic)
 
 
-def offset_ledger_commit(spark: SparkSession, root: str, group: str = DEFAULT_GROUP, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """The ledger after ``group`` consumed every record of ``topic`` from its resume offsets."""
+def _consume(spark: SparkSession, root: str, group: str, topic: str, work: str) -> str:
+    """Emit the records of ``topic`` that ``group`` hasn't read yet, then commit; returns the output folder.
+
+    Positions come from the newest ledger in ``work``, or from the stored consumer offsets
+    on the first run. The records are written first and the new ledger after them, so a run
+    that stops in between is repeated and loses nothing.
+    """
+    log = _log(spark, root).where(F.col("topic") == topic)
+    ledger = read_snapshot(spark, f"{work}/ledger")
+    if ledger is None:
+        ledger = _ledger(spark, root)
     # One row per partition, used three times: computed once and kept in the work folder.
-    bounds = O.offset_bounds(_log(spark, root).where(F.col("topic") == topic).select("topic", "partition", "offset")).checkpoint()
-    ledger = _ledger(spark, root)
+    bounds = O.offset_bounds(log.select("topic", "partition", "offset")).checkpoint()
     starts = O.resume_offsets(ledger, bounds, group, topic)
-    return O.commit_offsets(ledger, O.next_offsets_from_bounds(bounds, starts, group))
+    batch = O.records_from(log, starts)
+    emitted = batch.where(F.col("value").isNotNull()).select("partition", "offset", decode_utf8("value").alias("value"))
+    out = new_version_folder(spark, f"{work}/emitted")
+    emitted.write.mode("errorifexists").parquet(out)
+    write_snapshot(O.commit_offsets(ledger, O.next_offsets_from_bounds(bounds, starts, group)), f"{work}/ledger")
+    return out
+
+
+def offset_ledger_commit(
+    spark: SparkSession, root: str, group: str = DEFAULT_GROUP, topic: str = DEFAULT_TOPIC, work_dir: str | None = None
+) -> DataFrame:
+    """The stored ledger after ``group`` consumed every record of ``topic`` from its resume offsets."""
+    work = work_dir or run_dir(spark, "offset_ledger_commit")
+    _consume(spark, root, group, topic, work)
+    return read_snapshot(spark, f"{work}/ledger")
 
 
 def consumer_lag_report(spark: SparkSession, root: str) -> DataFrame:
@@ -56,22 +78,12 @@ def consumer_lag_report(spark: SparkSession, root: str) -> DataFrame:
 def offset_resumed_consumer(
     spark: SparkSession, root: str, group: str = DEFAULT_GROUP, topic: str = DEFAULT_TOPIC, work_dir: str | None = None
 ) -> DataFrame:
-    """Consume ``topic`` from ``group``'s resume offsets, emit records with a payload, then commit.
+    """Records of ``topic`` with a payload, from ``group``'s resume offsets on; its positions move past them.
 
-    The emitted records are written first; only then is the new ledger (next offset
-    per partition consumed) written as the group's stored positions.
+    Running again with the same ``work_dir`` gives only records that came since.
     """
     work = work_dir or run_dir(spark, "offset_resumed_consumer")
-    log = _log(spark, root).where(F.col("topic") == topic)
-    ledger = _ledger(spark, root)
-    bounds = O.offset_bounds(log.select("topic", "partition", "offset")).checkpoint()
-    starts = O.resume_offsets(ledger, bounds, group, topic)
-    batch = O.records_from(log, starts)
-    emitted = batch.where(F.col("value").isNotNull()).select("partition", "offset", decode_utf8("value").alias("value"))
-    out = new_version_folder(spark, f"{work}/emitted")
-    emitted.write.mode("errorifexists").parquet(out)
-    write_snapshot(O.commit_offsets(ledger, O.next_offsets_from_bounds(bounds, starts, group)), f"{work}/ledger")
-    return spark.read.parquet(out)
+    return spark.read.parquet(_consume(spark, root, group, topic, work))
 
 
 def redistribute_by_key(spark: SparkSession, root: str, n: int = 16, keys: list[str] | None = None) -> DataFrame:

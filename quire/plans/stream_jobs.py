@@ -152,7 +152,8 @@ def log_message_count(
 ) -> DataFrame:
     """Running number of records of the given topics (nulls and retries included)."""
     work = _work(spark, "log_message_count", work_dir)
-    log = _log(spark, root, max_files_per_trigger).where(F.col("topic").isin(topics or [CHATTER, POST_FEED]))
+    wanted = [CHATTER, POST_FEED] if topics is None else topics
+    log = _log(spark, root, max_files_per_trigger).where(F.col("topic").isin(wanted))
     counts = log.groupBy().agg(F.count(F.lit(1)).alias("n"))
     drain(counts, f"{work}/checkpoint", "complete", snapshot_batches(f"{work}/count"))
     return read_snapshot(spark, f"{work}/count", schema="n bigint")
@@ -180,13 +181,10 @@ def _blocked_keys(spark: SparkSession, root: str) -> DataFrame:
 def drop_blocked(stream: DataFrame, blocked: DataFrame) -> DataFrame:
     """Records whose key bytes equal no blocked key; null keys are kept.
 
-    The list is joined to the stream as a static table; it is broadcast only while it
-    stays below the broadcast row limit, otherwise joined by key.
+    The list is joined to the stream as a static table; Spark broadcasts it while its size
+    in bytes is below ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    from quire.operators.joins import BROADCAST_ROW_LIMIT
-
-    side = F.broadcast(blocked) if blocked.count() <= BROADCAST_ROW_LIMIT else blocked
-    return stream.join(side, stream["key"] == side["_q_key"], "left_anti")
+    return stream.join(blocked, stream["key"] == blocked["_q_key"], "left_anti")
 
 
 def stream_spam_filter(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

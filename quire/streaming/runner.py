@@ -116,7 +116,8 @@ def read_change_table(
 
     base_versions = committed_versions(spark, f"{table_dir}/base")
     if upto is not None:
-        base_versions = [v for v in base_versions if v <= upto]
+        # Never the base of batch ``upto`` itself: a replay of that batch replaces it.
+        base_versions = [v for v in base_versions if v < upto]
     fields = schema.fields if isinstance(schema, StructType) else spark.createDataFrame([], schema).schema.fields
     with_batch = StructType([*fields, StructField("batch", LongType())])
     parts = []

@@ -93,7 +93,8 @@ def test_change_sets_compact_and_replay(spark):
     batches = [[("a", 2), ("b", 1)], [("a", 2), ("b", 2), ("c", 1)], [("a", 3)], [("d", 1)]]
     for i, rows in enumerate(batches):
         write(spark.createDataFrame(rows, schema), i)
-    write(spark.createDataFrame(batches[2], schema), 2)  # a replayed batch changes nothing
+    for i in (2, 3):  # replayed batches change nothing, whether they compact or not
+        write(spark.createDataFrame(batches[i], schema), i)
     got = sorted(tuple(r) for r in read_change_table(spark, table, resolve, schema).collect())
     assert got == [("a", 3), ("b", 2), ("c", 1), ("d", 1)]
     assert committed_versions(spark, f"{table}/base") == [1, 3]
@@ -112,3 +113,28 @@ def test_preview_per_batch(spark, three_batches):
         per_batch.setdefault(r.batch, []).append(r.word)
     assert sorted(len(v) for v in per_batch.values()) == [1, 2, 2]
     assert all(set(v) <= {"a", "b", "c"} for v in per_batch.values())
+
+
+def test_restart_after_a_crash_on_a_compacting_batch(spark, three_batches):
+    from quire.streaming.runner import change_set_batches, drain, latest_per_key, read_change_table
+
+    work, resolve = run_dir(spark, "crashed-stream"), latest_per_key(["word"])
+    write = change_set_batches(f"{work}/counts", resolve, compact_every=1)
+
+    def crash(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped between output and commit")
+
+    def run(sink):
+        stream = log_stream(spark, f"{three_batches}/message_log.parquet", max_files_per_trigger=1)
+        words = topic_text(stream, "chatter").select(F.explode(tokens_literal("text")).alias("word"))
+        drain(words.groupBy("word").agg(F.count("*").alias("n")), f"{work}/checkpoint", "update", sink)
+
+    with pytest.raises(Exception, match="between output and commit"):
+        run(crash)
+    run(write)
+    got = {r.word: r.n for r in read_change_table(spark, f"{work}/counts", resolve, "word string, n bigint").collect()}
+    log = topic_text(spark.read.parquet(f"{three_batches}/message_log.parquet"), "chatter")
+    want = log.select(F.explode(tokens_literal("text")).alias("word")).groupBy("word").count().collect()
+    assert got == {r.word: r["count"] for r in want}
