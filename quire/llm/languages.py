@@ -7,12 +7,13 @@ separated by linear support vector machines for every pair, which vote.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LinearSVC
+from pyspark.ml.classification import LinearSVC, LinearSVCModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from quire.llm.stored import stored
 
 SLOTS = 1 << 12
 PIECE = 1 << 20  # bytes looked at together
+FITS_AT_ONCE = 8  # each fit is a chain of many short jobs, which leaves most cores idle
 UNKNOWN = "und"
 
 #: Families by ISO 639-1 code; a language that isn't listed is a family of its own.
@@ -63,15 +65,11 @@ class PairwiseMachines:
     intercepts: np.ndarray
 
     @classmethod
-    def fit(cls, rows: DataFrame, name_col: str, names: list[str]) -> PairwiseMachines:
-        """Fit on ``rows`` with a vector column ``features``."""
-        machine = LinearSVC(labelCol="first", regParam=1e-4, maxIter=50, standardization=False)
-        fitted = []
-        for first, second in combinations(names, 2):
-            pair = rows.where(F.col(name_col).isin(first, second)).withColumn("first", (F.col(name_col) == first).cast("double"))
-            fitted.append(machine.fit(pair))
-        weights = np.array([m.coefficients.toArray() for m in fitted]).reshape(len(fitted), SLOTS)
-        return cls(names, weights, np.array([m.intercept for m in fitted]))
+    def of(cls, names: list[str], fitted: dict[tuple[str, str], LinearSVCModel]) -> PairwiseMachines:
+        """From the model fitted for each pair of ``names``."""
+        models = [fitted[pair] for pair in combinations(names, 2)]
+        weights = np.array([m.coefficients.toArray() for m in models]).reshape(len(models), SLOTS)
+        return cls(names, weights, np.array([m.intercept for m in models]))
 
     def choose(self, shares: np.ndarray) -> tuple[str, float]:
         """The name that wins most pairs, by margin among equals, and its weakest chance in a pair."""
@@ -120,9 +118,22 @@ def fit_languages(sample: DataFrame, text_col: str, lang_col: str, family_of: di
         return langs.map(family)
 
     rows = sample.select("lang", family_name("lang").alias("family"), array_to_vector(shares("text")).alias("features")).cache()
+    machine = LinearSVC(labelCol="first", regParam=1e-4, maxIter=50, standardization=False)
+
+    def fit_pair(column: str, pair: tuple[str, str]) -> LinearSVCModel:
+        either = rows.where(F.col(column).isin(*pair))
+        return machine.fit(either.withColumn("first", (F.col(column) == pair[0]).cast("double")))
+
+    def fit_pairs(pool: ThreadPoolExecutor, column: str, names: list[str]) -> dict:
+        return {pair: pool.submit(fit_pair, column, pair) for pair in combinations(names, 2)}
+
     try:
-        families = PairwiseMachines.fit(rows, "family", sorted(members))
-        return LanguageModel(families, {name: PairwiseMachines.fit(rows, "lang", langs) for name, langs in members.items()})
+        with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+            of_families = fit_pairs(pool, "family", sorted(members))
+            of_languages = {name: fit_pairs(pool, "lang", langs) for name, langs in members.items()}
+        done = lambda fits: {pair: fit.result() for pair, fit in fits.items()}
+        languages = {name: PairwiseMachines.of(members[name], done(fits)) for name, fits in of_languages.items()}
+        return LanguageModel(PairwiseMachines.of(sorted(members), done(of_families)), languages)
     finally:
         rows.unpersist()
 
