@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import decode_utf8
@@ -139,6 +139,29 @@ def upsert(cells: DataFrame, updates: DataFrame) -> DataFrame:
     return best.select(*CELL, F.col("_q_w.ts").alias("ts"), F.col("_q_w.value").alias("value"))
 
 
+def history(cells: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of every cell with the time span in which its value held.
+
+    Versions are the stored ones and all updates. On equal ts an update beats a stored
+    version, and among updates the greater ``seq`` wins. ``valid_to`` is the ts of the next
+    version, null for the newest. The next version is looked up day by day, and across days
+    only between the first versions of each, so a cell that is written all the time
+    spreads over many tasks.
+    """
+    stored = cells.select(*CELL, "ts", F.lit(0).alias("_q_src"), F.lit(None).cast("bigint").alias("seq"), "value")
+    written = updates.select(*CELL, "ts", F.lit(1).alias("_q_src"), F.col("seq").cast("bigint"), "value")
+    versions = stored.unionByName(written).groupBy(*CELL, "ts").agg(F.max(F.struct("_q_src", "seq", "value")).alias("_q_w"))
+    versions = versions.select(*CELL, F.to_date("ts").alias("_q_day"), "ts", F.col("_q_w.value").alias("value"))
+    in_day = Window.partitionBy(*CELL, "_q_day").orderBy("ts")
+    days = versions.groupBy(*CELL, "_q_day").agg(F.min("ts").alias("_q_first"))
+    next_day = F.lead("_q_first").over(Window.partitionBy(*CELL).orderBy("_q_day"))
+    days = days.select(*CELL, "_q_day", next_day.alias("_q_next_day"))
+    spans = versions.withColumn("_q_next", F.lead("ts").over(in_day)).join(days, [*CELL, "_q_day"])
+    return spans.select(
+        *CELL, F.col("ts").alias("valid_from"), F.coalesce("_q_next", "_q_next_day").alias("valid_to"), "value"
+    )
+
+
 def rows_to_cells(
     rows: DataFrame, key: str, mapping: dict[str, tuple[str, str]], ts: Column | None = None
 ) -> DataFrame:

@@ -198,6 +198,11 @@ def user_cells_upsert(spark: SparkSession, root: str, table_dir: str | None = No
     return spark.read.parquet(path)
 
 
+def user_cell_history(spark: SparkSession, root: str) -> DataFrame:
+    """All versions of every user cell, stored and written later, with the time each value held."""
+    return C.history(_cells(spark, root, "user_cells"), read_table(spark, root, "user_cell_updates"))
+
+
 def upsert_then_purge(
     spark: SparkSession,
     root: str,
@@ -347,6 +352,17 @@ where rn = 1
 
 USER_CELLS_UPSERT_SQL = _UPSERTED
 
+USER_CELL_HISTORY_SQL = """
+with v as (
+  select *, row_number() over (partition by row_key, family, qualifier, ts order by src desc, seq desc nulls last) as rn
+  from (select row_key, family, qualifier, ts, 0 as src, null::bigint as seq, value from user_cells
+        union all
+        select row_key, family, qualifier, ts, 1 as src, seq, value from user_cell_updates))
+select row_key, family, qualifier, ts as valid_from,
+       lead(ts) over (partition by row_key, family, qualifier order by ts) as valid_to, value
+from v where rn = 1
+"""
+
 UPSERT_THEN_PURGE_SQL = f"""
 with u as ({_UPSERTED})
 select * from u where row_key not in (select row_key from u where ts < {_CUTOFF})

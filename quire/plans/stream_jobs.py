@@ -350,6 +350,11 @@ def sliding_window_word_count(spark: SparkSession, root: str, size_s: int = 600,
     return W.roll_up_panes(landed, ["word"], size_s, slide_s)
 
 
+def sliding_window_word_count_small(spark: SparkSession, root: str, size_s: int = 30, slide_s: int = 10, work_dir: str | None = None) -> DataFrame:
+    """Chatter word counts over the last half minute every ten seconds, for quick looks at the stream."""
+    return sliding_window_word_count(spark, root, size_s, slide_s, work_dir or run_dir(spark, "sliding_window_word_count_small"))
+
+
 def window_record_count(spark: SparkSession, root: str, size_s: int = 30, slide_s: int = 10, work_dir: str | None = None) -> DataFrame:
     """Chatter records per window of ``size_s`` seconds every ``slide_s``; sizes must be whole slides."""
     W.check_window(size_s, slide_s)
@@ -435,6 +440,34 @@ def stream_running_sum(spark: SparkSession, root: str, work_dir: str | None = No
     return running_word_totals(landed)
 
 
+def stream_running_sum_incremental(
+    spark: SparkSession, root: str, work_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """For every chatter word occurrence, the word's running count, emitted batch by batch.
+
+    A micro-batch numbers its own occurrences in (timestamp, partition, offset, position)
+    order and adds what the word had before. The totals that it ends with are kept as a
+    change set, so a batch costs what it brings, and a replayed batch starts from the
+    totals of the batches before it. Rows once emitted never change.
+    """
+    work = _work(spark, "stream_running_sum_incremental", work_dir)
+    chatter = topic_text(_log(spark, root, max_files_per_trigger), CHATTER).select("timestamp", "partition", "offset", "text")
+    resolve = latest_per_key(["word"])
+    keep = change_set_batches(f"{work}/kept", resolve, COMPACT_EVERY)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        session, out = batch.sparkSession, f"{work}/totals/batch={batch_id}"
+        before = read_change_table(session, f"{work}/kept", resolve, "word string, seen bigint", upto=batch_id - 1)
+        numbered = running_word_totals(batch).join(before, "word", "left")
+        total = (F.col("total") + F.coalesce("seen", F.lit(0))).alias("total")
+        numbered.select("partition", "offset", "pos", "word", total).write.mode("overwrite").parquet(out)
+        keep(session.read.parquet(out).groupBy("word").agg(F.max("total").alias("seen")), batch_id)
+
+    drain(chatter, f"{work}/checkpoint", "append", emit)
+    emitted = read_partials(spark, f"{work}/totals", "partition int, offset bigint, pos int, word string, total bigint, batch bigint")
+    return emitted.select(F.col("batch").cast("bigint"), "partition", "offset", "pos", "word", "total")
+
+
 def window_line_concat(spark: SparkSession, root: str, size_s: int = 30, slide_s: int = 10, work_dir: str | None = None) -> DataFrame:
     """Chatter lines of each window joined with no separator, in (timestamp, partition, offset) order.
 
@@ -537,14 +570,20 @@ t as (select to_timestamp(floor(epoch_us(timestamp) / 1000000)::bigint) as windo
 select window_start, word, count(*)::bigint as n from t group by window_start, word
 """
 
-SLIDING_WINDOW_WORD_COUNT_SQL = f"""
+
+def _sliding_counts_sql(size_s: int, slide_s: int) -> str:
+    return f"""
 with c as ({_CHATTER}),
-t as (select floor(epoch_us(timestamp) / 2000000)::bigint as pane, unnest({duck_java_split('text', ' ')}) as word from c),
+t as (select floor(epoch_us(timestamp) / {slide_s * 1000000})::bigint as pane, unnest({duck_java_split('text', ' ')}) as word from c),
 p as (select pane, word, count(*) as n from t group by pane, word),
-w as (select pane - unnest(range(0, 300)) as ws, word, n from p)
-select make_timestamptz(ws * 2000000) as window_start, word, sum(n)::bigint as n from w group by ws, word
+w as (select pane - unnest(range(0, {size_s // slide_s})) as ws, word, n from p)
+select make_timestamptz(ws * {slide_s * 1000000}) as window_start, word, sum(n)::bigint as n from w group by ws, word
 """
 
+
+SLIDING_WINDOW_WORD_COUNT_SQL = _sliding_counts_sql(600, 2)
+SLIDING_WINDOW_WORD_COUNT_SMALL_SQL = _sliding_counts_sql(30, 10)
+
 WINDOW_RECORD_COUNT_SQL = """
 with p as (select floor(epoch_us(timestamp) / 10000000)::bigint as pane, count(*) as n
            from message_log where topic = 'chatter' group by 1),

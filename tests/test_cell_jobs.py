@@ -126,6 +126,7 @@ CASES = [
     (J.cell_time_range_scan, J.CELL_TIME_RANGE_SCAN_SQL),
     (J.cell_latest_versions, J.CELL_LATEST_VERSIONS_SQL),
     (J.user_cells_upsert, J.USER_CELLS_UPSERT_SQL),
+    (J.user_cell_history, J.USER_CELL_HISTORY_SQL),
     (J.upsert_then_purge, J.UPSERT_THEN_PURGE_SQL),
     (J.user_age_clean, J.USER_AGE_CLEAN_SQL),
     (J.cell_values_as_text, J.CELL_VALUES_AS_TEXT_SQL),

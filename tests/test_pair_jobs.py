@@ -77,6 +77,7 @@ def test_observed_sum_passes_rows(spark):
 CASES = [
     (J.staff_payroll_left_join, J.STAFF_PAYROLL_LEFT_JOIN_SQL),
     (J.staff_surrogate_keys, J.STAFF_SURROGATE_KEYS_SQL),
+    (J.company_payroll_report, J.COMPANY_PAYROLL_REPORT_SQL),
     (J.int_pair_secondary_sort, J.INT_PAIR_SECONDARY_SORT_SQL),
     (J.sum_by_key_pairs, J.SUM_BY_KEY_PAIRS_SQL),
     (J.observed_pair_sum, J.OBSERVED_PAIR_SUM_SQL),

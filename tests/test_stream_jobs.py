@@ -21,6 +21,8 @@ CASES = [
     (J.batch_interval_word_count, J.BATCH_INTERVAL_WORD_COUNT_SQL),
     (J.window_record_count, J.WINDOW_RECORD_COUNT_SQL),
     (J.window_line_concat, J.WINDOW_LINE_CONCAT_SQL),
+    (J.sliding_window_word_count_small, J.SLIDING_WINDOW_WORD_COUNT_SMALL_SQL),
+    (J.stream_running_sum_incremental, STREAM_RUNNING_SUM_SQL),  # the log is one file, so one batch
     (J.stream_running_sum, STREAM_RUNNING_SUM_SQL),
     (J.word_message_format, WORD_MESSAGE_FORMAT_SQL),
 ]
@@ -77,6 +79,20 @@ def test_restart_counts_each_record_once(spark, sf001):
     assert sorted(third.collect()) == sorted(once.collect())
 
 
+def test_running_totals_go_on_between_batches(spark, sf0001):
+    log = spark.read.parquet(table_path(sf0001, "message_log"))
+    tables, work = run_dir(spark, "growing-log"), run_dir(spark, "running-totals")
+    for part in range(3):
+        log.where(F.col("offset") % 3 == part).coalesce(1).write.mode("append").parquet(table_path(tables, "message_log"))
+        found = J.stream_running_sum_incremental(spark, tables, work, max_files_per_trigger=1)
+    rows = found.toPandas().groupby("word")
+    assert found.select("batch").distinct().count() == 3
+    for _, word in rows:
+        assert sorted(word["total"]) == list(range(1, len(word) + 1))
+        assert word.sort_values("total")["batch"].is_monotonic_increasing
+    assert found.count() == J.stream_running_sum(spark, sf0001).count()
+
+
 def test_window_size_must_be_whole_slides(spark, sf001):
     with pytest.raises(ValueError):
         J.window_record_count(spark, sf001, size_s=25, slide_s=10)
