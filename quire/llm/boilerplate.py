@@ -7,30 +7,46 @@ from pyspark.sql import functions as F
 
 from quire.llm.stored import stored
 
-MAX_SHARE = 0.1
+MAX_SHARE = 0.01
 MIN_PAGES = 5
+#: Ends of pieces of text. They depend on the words beside them only, so a changed word changes one piece.
+PIECE_END = r"\p{P}+|(?<=e) "
+MIN_PIECE = 16  # characters; shorter pieces stand in unrelated texts too
 
 
 def _bare(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\f\x0b"))
 
 
+def _sketch(line: Column) -> Column:
+    """The smallest hash of the line's pieces: most near copies have the same one. Null without a piece."""
+    pieces = F.filter(F.split(line, PIECE_END), lambda x: F.length(x) >= MIN_PIECE)
+    return F.array_min(F.transform(pieces, lambda x: F.xxhash64(x)))
+
+
 def frequent_lines(pages: DataFrame, host_col: str, text_col: str, max_share: float, min_pages: int) -> DataFrame:
     """(host, lines): keys of the lines on more than ``max_share`` of the host's pages.
 
-    Pages with equal text count once, so that copies of a page don't make its sentences
-    look like a template. A host has at most ``1 / max_share`` times as many such lines as
-    its pages have on average, which bounds the list.
+    Pages count once for each different text around the line, told by its sketch, so that
+    copies and near copies of a page don't make its sentences look like a template. A host
+    has about ``1 / max_share`` times as many such lines as its pages have on average, which
+    bounds the list.
     """
     page = pages.select(
         F.col(host_col).alias("host"),
         F.xxhash64(text_col).alias("page"),
-        F.split(F.col(text_col), "\n", -1).alias("lines"),
+        F.transform(F.filter(F.split(F.col(text_col), "\n", -1), lambda x: _bare(x) != ""), _bare).alias("lines"),
     )
-    keys = F.array_distinct(F.transform(F.filter("lines", lambda x: _bare(x) != ""), lambda x: F.xxhash64(_bare(x))))
-    on_pages = page.select("host", "page", F.explode(keys).alias("line")).groupBy("host", "line")
-    repeated = on_pages.agg(F.count_distinct("page").alias("n")).where(F.col("n") >= min_pages)
-    totals = page.groupBy("host").agg(F.count_distinct("page").alias("pages")).withColumnRenamed("host", "of")
+    keyed = F.transform(F.array_distinct("lines"), lambda x: F.struct(F.xxhash64(x).alias("line"), _sketch(x).alias("sketch")))
+    page = page.select("host", "page", keyed.alias("lines"))
+    sketches = F.array_sort(F.array_distinct(F.filter("lines.sketch", lambda x: x.isNotNull())))
+    page = page.select("host", "page", "lines", F.slice(sketches, 1, 2).alias("least"))
+    on_pages = page.select("host", "page", "least", F.explode("lines").alias("line")).select("host", "page", "least", "line.*")
+    first, second = F.get("least", F.lit(0)), F.get("least", F.lit(1))
+    around = F.coalesce(F.when(F.col("sketch") == first, second).otherwise(first), "page")
+    repeated = on_pages.groupBy("host", "line").agg(F.count_distinct(around).alias("n")).where(F.col("n") >= min_pages)
+    different = F.count_distinct(F.coalesce(first, "page"))
+    totals = page.groupBy("host").agg(different.alias("pages")).withColumnRenamed("host", "of")
     frequent = repeated.join(totals, F.col("host").eqNullSafe(F.col("of"))).where(F.col("n") > max_share * F.col("pages"))
     return frequent.groupBy("host").agg(F.collect_list("line").alias("lines"))
 
@@ -45,8 +61,8 @@ def without_boilerplate(
     """``docs`` without template lines, plus ``dropped_lines``, how many lines each row lost.
 
     A line, compared without the blanks around it, is dropped if it stands on more than
-    ``max_share`` of the different pages of its host and on ``min_pages`` at least. Blank
-    lines stay, and so do all other lines with their blanks, in order. Rows without a host
+    ``max_share`` of the different pages of its host and on ``min_pages`` at least, near
+    copies of a page counted about once. Blank lines stay, and so do all other lines with their blanks, in order. Rows without a host
     form one host of their own; null texts stay null and empty ones empty. Every row is
     returned, repeated ones included, even if no text is left.
     """

@@ -104,6 +104,17 @@ def test_template_lines_go_and_others_stay(spark):
     assert (got[90], got[91][0], got[92]) == (("Menu", 0), None, ("", 0))
 
 
+def test_template_lines_of_few_pages_go_and_near_copies_stay(spark):
+    article = [prose(1000 + k, 60) for k in range(3)]
+    rows = [(k, f"{prose(k, 40)}\n" + "Share this\n" * (k % 50 == 0) + "Read more\n" * (k % 20 == 1) + prose(500 + k, 20), "a") for k in range(400)]
+    for k in range(20):
+        words = [line.split() for line in article]
+        words[k % 3][2 * k + 5] = "changed"
+        rows.append((2000 + k, "\n".join(map(" ".join, words)), "a"))
+    got = {r.doc_id: r.dropped_lines for r in without_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert {k for k, n in got.items() if n} == {k for k in range(400) if k % 50 == 0 or k % 20 == 1}
+
+
 def test_benchmark_items_are_found_in_changed_form(spark):
     item = prose(7, 60)
     changed = " ".join("new" if k == 30 else w for k, w in enumerate(item.split()))
