@@ -12,6 +12,8 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track".split())
 UNSEEN = frozenset("head title script style noscript template svg math iframe object canvas audio video map".split())
+#: Start tags that leave a head open; any other one ends it, as its end tag may be omitted.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title style script noscript noframes template".split())
 #: Elements that end when one of the given elements starts, unless a container stands between.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 ENDING = frozenset().union(*ENDED_BY.values())
@@ -59,6 +61,7 @@ class PageTree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._end_head(tag)
         if tag in UNSEEN:
             self._unseen.append(tag)
         if self._unseen:
@@ -85,6 +88,7 @@ class PageTree(HTMLParser):
         self._links = 0
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._end_head(tag)
         if tag in VOID or not self._unseen and tag not in UNSEEN:
             self.handle_starttag(tag, attrs)
 
@@ -98,6 +102,8 @@ class PageTree(HTMLParser):
             self._close_to(next((k for k in range(len(self._open) - 1, 0, -1) if self.tags[self._open[k]] == tag), None))
 
     def handle_data(self, data: str) -> None:
+        if self._unseen == ["head"] and data.strip():
+            self._unseen.clear()
         if not self._unseen and data:
             at = self._open[-1]
             self.texts.append((at, data))
@@ -108,6 +114,10 @@ class PageTree(HTMLParser):
         """In HTML anything that starts with ``<![`` is a comment up to the next ``>``."""
         return self.parse_bogus_comment(i, report)
 
+    def _end_head(self, tag: str) -> None:
+        if self._unseen == ["head"] and tag not in IN_HEAD or tag == "body" and self._unseen[:1] == ["head"]:
+            self._unseen.clear()
+
     def _close_to(self, depth: int | None) -> None:
         if depth is not None:
             self.texts.append((self._open[-1], None))

@@ -65,6 +65,18 @@ def test_implied_ends():
     assert tree.parents[1:] == [0, 1, 1, 0, 0]
 
 
+@pytest.mark.parametrize("start", ["<body>", "<div>", "<svg></svg>", "<br/>", ""])
+def test_head_without_end_tag(start):
+    tree = PageTree(f"<html><head><meta charset=utf-8><title>x</title><style>p{{}}</style>\n{start}So it begins.<p>{PROSE}</p>")
+    assert tree.text(np.ones(len(tree.tags), bool)) == f"So it begins. {PROSE}"
+
+
+def test_article_of_a_page_without_head_end(pages, spark):
+    html = PAGE.format(f"<article><p>{PROSE}<p>{PROSE}</article>").replace("</head>", "")
+    page = spark.createDataFrame([(1, html)], "page_id long, html string")
+    assert page.select(main_text(F.col("html"), fit_main_text(pages))).first()[0] == f"{PROSE} {PROSE}"
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "page_id long, html string")
     assert none.select(main_text(F.col("html"), fit_main_text(none))).collect() == []
