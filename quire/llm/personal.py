@@ -1,16 +1,20 @@
 """Personal data in texts: patterns, and terms that give a protected value away.
 
 E-mail and IP addresses, card and phone numbers are found by pattern. A value found is
-protected, and words around its mentions are weighed by what they tell about it: a word
-``t`` near a value ``e`` discloses it if their pointwise mutual information reaches a share
-of the information in ``e`` itself, ``log(N p(e,t) / p(e) p(t)) >= share * log(1 / p(e))``.
-Such words are marked where they stand near the value.
+protected, and the words of texts that mention it are weighed by what they tell about it: a
+word ``t`` discloses a value ``e`` if their pointwise mutual information reaches a share of
+the information in ``e`` itself, ``log(N p(e,t) / p(e) p(t)) >= share * log(1 / p(e))``.
+They are counted together once for each text, and once for each mention that the word stands
+near to; either count can tell. Such words are marked wherever they stand, also in texts
+without the value.
 
 Positions count code points from 0, with the end exclusive.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,17 +48,18 @@ def _passes_luhn(number: Column) -> Column:
     return F.aggregate(worths, F.lit(0), lambda total, x: total + x) % 10 == 0
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _matches(text: Column, pattern: str | Column) -> Column:
     """array of struct(start, end, value) of all matches, from the matches and the gaps between them."""
-    values = F.regexp_extract_all(text, F.lit(pattern), 0)
-    lengths = F.zip_with(F.split(text, pattern, -1), values, lambda gap, value: F.struct(
-        F.length(gap).alias("gap"), F.coalesce(F.length(value), F.lit(0)).alias("value")))
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("value"))
 
-    def placed(value: Column, i: Column) -> Column:
-        end = F.aggregate(F.slice(lengths, 1, i + 1), F.lit(0), lambda n, x: n + x["gap"] + x["value"])
-        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+    def step(done: Column, x: Column) -> Column:
+        start = done["at"] + F.length(x["gap"])
+        end = start + F.coalesce(F.length(x["value"]), F.lit(0))
+        match = F.array(F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value")))
+        return F.struct(end.alias("at"), F.when(x["value"].isNull(), done["out"]).otherwise(F.concat(done["out"], match)).alias("out"))
 
-    return F.transform(values, placed)
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda d: d["out"])
 
 
 def _base_spans(text: Column) -> Column:
@@ -78,29 +83,76 @@ def _base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[spans(rank, kind) for rank, kind in enumerate(KINDS)]))
 
 
-def _disclosing_terms(rows: DataFrame, docs: DataFrame, text_col: str, disclosure: float, min_mentions: int) -> DataFrame:
-    """(id, text_key, terms) for texts in which words near a protected value disclose it."""
-    mentions = rows.where(F.size("spans") > 0).select("id", "text_key", "spans", F.explode(F.arrays_zip("spans", "contexts")).alias("m"))
-    mentions = mentions.select("id", "text_key", "spans", F.concat("m.spans.kind", F.lit(":"), F.lower("m.spans.value")).alias("value"), "m.contexts.*")
-    words = mentions.withColumn("word", F.explode_outer(_matches(F.col("context"), WORD)))
+def _words(text: Column) -> Column:
+    """array of the different words of a text."""
+    return F.array_distinct(F.filter(F.split(text, r"\P{L}+"), lambda w: F.length(w) >= 3))
+
+
+def _key(word: Column) -> Column:
+    return F.xxhash64(F.lower(word))
+
+
+def _replaced(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
+    """``text`` with a label in place of each span; of overlapping ones the first has it."""
+
+    def step(done: Column, s: Column) -> Column:
+        gap = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
+        shown = F.when(s["start"] >= done["at"], label(s)).otherwise("")
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["out"], gap, shown).alias("out"))
+
+    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    return F.aggregate(spans, first, step, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
+
+
+def _disclosing_words(rows: DataFrame, keyed: DataFrame, disclosure: float, min_mentions: int) -> DataFrame:
+    """(word): keys of the words that disclose a protected value."""
+    total = float(rows.count())
+    everywhere = keyed.select(F.explode(F.array_distinct(F.transform(_words(F.col("text")), _key))).alias("word"))
+    everywhere = stored(everywhere.groupBy("word").agg(F.count("*").alias("n_word")), "word-counts")
+    mentions = rows.where(F.size("spans") > 0).select("text_key", "spans", F.explode(F.arrays_zip("spans", "contexts")).alias("m"))
+    mentions = mentions.select("text_key", "spans", F.concat("m.spans.kind", F.lit(":"), F.lower("m.spans.value")).alias("value"), "m.contexts.*")
+
+    def telling(together: DataFrame, values: DataFrame) -> DataFrame:
+        shared = F.log(F.lit(total) * F.col("both") / (F.col("n_value") * F.greatest("n_word", "both")))
+        told = together.join(values, "value").join(everywhere, "word")
+        return told.where(shared >= disclosure * F.log(F.lit(total) / F.col("n_value"))).select("word")
+
+    # Near a mention. Those with the same surroundings count once, so copies of a text prove nothing.
+    words = mentions.withColumn("word", F.explode(_matches(F.col("context"), WORD)))
     start, end = F.col("from") + F.col("word.start"), F.col("from") + F.col("word.end")
     cut = (F.col("word.start") == 0) & (F.col("from") > 0) | (F.col("word.end") == F.length("context")) & ~F.col("last")
-    words = words.select("id", "text_key", "spans", "value", "context", F.xxhash64(F.lower("word.value")).alias("word"), start.alias("start"), end.alias("end"), cut.alias("cut"))
+    words = words.select("spans", "value", F.xxhash64("context").alias("around"), _key(F.col("word.value")).alias("word"), start.alias("start"), end.alias("end"), cut.alias("cut"))
     inside = F.exists("spans", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"]))
-    words = stored(words.where(F.col("start").isNotNull() & ~F.col("cut") & ~inside).drop("cut", "spans"), "words-near-values")
-
-    # Mentions with the same surroundings count once, so copies of a text prove nothing.
-    together = words.groupBy("value", "word").agg(F.count_distinct("context").alias("both")).where(F.col("both") >= min_mentions)
-    values = words.groupBy("value").agg(F.count_distinct("context").alias("n_value"))
-    own = F.array_distinct(F.transform(F.split(F.lower(F.col(text_col)), r"\P{L}+"), lambda w: F.xxhash64(w)))
-    everywhere = docs.select(F.explode_outer(own).alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
-    total = rows.count()
-    shared = F.log(F.lit(float(total)) * F.col("both") / (F.col("n_value") * F.greatest("n_word", "both")))
-    told = together.join(values, "value").join(everywhere, "word").where(shared >= disclosure * F.log(F.lit(float(total)) / F.col("n_value")))
-    told = stored(told.select("value", "word"), "disclosing-words")
-    spans = words.join(told, ["value", "word"]).select("id", "text_key", F.struct(
-        "start", F.lit(len(KINDS)).alias("rank"), "end", F.lit(TERM).alias("kind")).alias("term"))
-    return spans.groupBy("id", "text_key").agg(F.collect_set("term").alias("terms"))
+    near = stored(words.where(~F.col("cut") & ~inside).select("value", "word", "around"), "words-near-values")
+    together = near.groupBy("value", "word").agg(F.count_distinct("around").alias("both")).where(F.col("both") >= min_mentions)
+    near_told = telling(together, near.groupBy("value").agg(F.count_distinct("around").alias("n_value")))
+
+    # Anywhere in a text. Texts that mention the value in the same surroundings count once.
+    texts = mentions.groupBy("text_key", "value").agg(F.min(F.xxhash64("context")).alias("around"))
+    texts = stored(texts, "texts-with-values")
+    values = texts.groupBy("value").agg(F.count_distinct("around").alias("n_value")).where(F.col("n_value") >= min_mentions)
+    values = stored(values, "repeated-values")
+    texts = texts.join(values, "value")
+    holding = rows.join(texts.select("text_key").distinct(), "text_key", "left_semi").select("text_key", "spans").dropDuplicates(["text_key"])
+    others = keyed.select("text_key", "text").join(holding, "text_key").dropDuplicates(["text_key"])
+    others = others.select("text_key", F.explode(F.array_distinct(F.transform(_words(_replaced(F.col("text"), F.col("spans"), lambda s: F.lit(" "))), _key))).alias("word"))
+    # A more frequent word can't reach the share, even if it stands in every text with the value.
+    most = F.col("n_value") * F.pow(F.lit(total) / F.col("n_value"), F.lit(1 - disclosure)) + 1
+    pairs = others.join(everywhere, "word").join(texts, "text_key").where(F.col("n_word") <= most)
+    together = pairs.groupBy("value", "word").agg(F.count_distinct("around").alias("both")).where(F.col("both") >= min_mentions)
+    return stored(near_told.union(telling(together, values)).distinct(), "disclosing-words")
+
+
+def _disclosing_terms(rows: DataFrame, keyed: DataFrame, disclosure: float, min_mentions: int) -> DataFrame:
+    """(id, text_key, terms) for texts with words that disclose a protected value."""
+    told = _disclosing_words(rows, keyed, disclosure, min_mentions)
+    found = keyed.select("id", "text_key", F.explode(_words(F.col("text"))).alias("form")).withColumn("word", _key(F.col("form")))
+    found = found.join(told, "word").groupBy("id", "text_key").agg(F.array_join(F.collect_set("form"), "|").alias("forms"))
+    found = found.select(F.col("id").alias("_id"), F.col("text_key").alias("_key"), F.concat(F.lit(r"(?<!\p{L})(?:"), "forms", F.lit(r")(?!\p{L})")).alias("pattern"))
+    texts = keyed.join(found, keyed["id"].eqNullSafe(found["_id"]) & (keyed["text_key"] == found["_key"])).dropDuplicates(["id", "text_key"])
+    terms = F.transform(_matches(F.col("text"), F.col("pattern")), lambda x: F.struct(
+        x["start"].alias("start"), F.lit(len(KINDS)).alias("rank"), x["end"].alias("end"), F.lit(TERM).alias("kind")))
+    return texts.select("id", "text_key", terms.alias("terms"))
 
 
 def personal_data(
@@ -109,8 +161,8 @@ def personal_data(
     """(id, text_key, spans) for every row, ``spans`` an ordered array of struct(start, rank, end, kind).
 
     Kinds are ``email``, ``ip``, ``card``, ``phone`` and ``term``, the last for words that
-    disclose a value in at least ``min_mentions`` different surroundings. Spans of
-    different kinds may overlap. ``text_key`` is the XXH64 of the text. Null and empty
+    disclose a value that is mentioned with them in at least ``min_mentions`` different
+    surroundings. Terms don't overlap other spans, which may overlap each other. ``text_key`` is the XXH64 of the text. Null and empty
     texts have no spans; repeated rows are returned as often as they occur.
     """
     keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -122,11 +174,12 @@ def personal_data(
 
     rows = keyed.withColumn("spans", _base_spans(text)).select("id", "text_key", "spans", F.transform("spans", context).alias("contexts"))
     rows = stored(rows, "personal-data")
-    terms = stored(_disclosing_terms(rows, docs, text_col, disclosure, min_mentions), "disclosing-terms")
+    terms = stored(_disclosing_terms(rows, keyed, disclosure, min_mentions), "disclosing-terms")
     terms = terms.select(F.col("id").alias("_id"), F.col("text_key").alias("_key"), "terms")
     joined = rows.join(terms, rows["id"].eqNullSafe(terms["_id"]) & (rows["text_key"] == terms["_key"]), "left")
     base = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")))
-    spans = F.when(F.col("terms").isNull(), base).otherwise(F.array_sort(F.concat(base, "terms")))
+    apart = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    spans = F.when(F.col("terms").isNull(), base).otherwise(F.array_sort(F.concat(base, apart)))
     return joined.select(F.col("id").alias(id_col), "text_key", spans.alias("spans"))
 
 
@@ -152,13 +205,5 @@ def without_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found = personal_data(docs, id_col, text_col, **limits).dropDuplicates([id_col, "text_key"])
     found = found.select(F.col(id_col).alias("_id"), "text_key", "spans")
     joined = docs.join(found, docs[id_col].eqNullSafe(found["_id"]) & (F.xxhash64(docs[text_col]) == found["text_key"]))
-    text = docs[text_col]
-
-    def replaced(done: Column, s: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        label = F.when(s["start"] >= done["at"], F.concat(F.lit("["), s["kind"], F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["out"], gap, label).alias("out"))
-
-    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("spans", first, replaced, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
+    clean = _replaced(docs[text_col], F.col("spans"), lambda s: F.concat(F.lit("["), s["kind"], F.lit("]")))
     return joined.select(*[clean.alias(c) if c == text_col else docs[c] for c in docs.columns])

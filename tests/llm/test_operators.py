@@ -94,6 +94,18 @@ def test_replacement_keeps_the_rest(spark):
     assert dict(without_personal_data(docs).collect()) == {1: "ask [email] now", 2: None, 3: "nothing"}
 
 
+def test_disclosing_words_are_marked_wherever_they_stand(spark):
+    far = prose(1, 40)
+    texts = ["Zorvex " + f"{x} " * 80 + "me@host.com" + f" {x}" * 80 for x in "xyz"]
+    texts += [f"{far} the ZORVEX, {far} zorvex", "Zorvexes", *(prose(100 + k, 60) for k in range(200))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [(s.start, s.end) for s in r.spans if s.kind == "term"] for r in personal_data(docs).collect()}
+    assert {k: spans for k, spans in got.items() if spans} == {
+        k: [m.span() for m in re.finditer(r"\bzorvex\b", text, re.I)] for k, text in enumerate(texts[:4])
+    }
+    assert dict(without_personal_data(docs).collect())[3] == f"{far} the [term], {far} [term]"
+
+
 # ---- Lines, benchmarks, mixing ------------------------------------------------------
 
 
