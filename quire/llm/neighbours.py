@@ -3,7 +3,8 @@
 Vectors are clustered around centroids fitted on a bounded sample, and every vector is
 written to the list of its nearest centroid and, near a boundary, to those of others
 almost as near. A query walks a graph of the centroids that every task holds in memory and
-takes all lists whose centroids are at most ``ratio`` times as far as the nearest. The ratio is
+takes all lists whose centroids are at most ``ratio`` times as far as the nearest, and the next
+nearest ones as long as these hold too few vectors. The ratio is
 measured: a few queries are answered exactly first, and it is set so that the wanted share
 of their neighbours is found. Long lists are split into parts that different tasks search.
 
@@ -50,6 +51,7 @@ class ListIndex:
     links: np.ndarray
     norm: float
     ratio: float = 1.0
+    sizes: np.ndarray | None = None  # vectors nearest to each centroid, so that copies count once
 
     @classmethod
     def fit(cls, vectors: np.ndarray, lists: int, norm: float) -> ListIndex:
@@ -86,7 +88,20 @@ class ListIndex:
     def _aim(self, query: np.ndarray) -> np.ndarray:
         return np.append(query * (self.norm / np.linalg.norm(query)), 0.0)[None]
 
-    def lists_for(self, query: np.ndarray) -> list[int]:
+    def lists_for(self, query: np.ndarray, k: int) -> list[int]:
+        """Lists that hold more than ``k`` different vectors, if there are so many: the near ones and the next."""
+        chosen = self._near_lists(query)
+        held = self.sizes[chosen].sum()
+        if held <= k:
+            for node in self.seen_from(query).argsort(kind="stable").tolist():
+                if held > k:
+                    break
+                if node not in chosen:
+                    chosen.append(node)
+                    held += self.sizes[node]
+        return chosen
+
+    def _near_lists(self, query: np.ndarray) -> list[int]:
         """Lists at most ``ratio`` times as far as the nearest, found by walking the graph."""
         aim, seen, reached, todo, best = self._aim(query), {0}, {}, [], np.inf
         fresh = np.array([0])
@@ -151,7 +166,7 @@ def _measured_ratio(index: ListIndex, rows: DataFrame, probes: pd.DataFrame, k:
     return float(np.quantile(pd.Series(needed).groupby(position).min(), RECALL)) + 1e-9
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding", list_size: int = LIST_SIZE) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` vectors found with the largest inner products.
 
     Scores are inner products of the original vectors in double precision; equal ones rank
@@ -177,7 +192,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     rows = rows.where(F.size("vector") == common["length"])
     asked = usable(queries).where(F.size("vector") == common["length"]).dropDuplicates(["id"])
 
-    lists = int(np.clip(common["n"] // LIST_SIZE, 1, MAX_LISTS))
+    lists = int(np.clip(common["n"] // list_size, 1, MAX_LISTS))
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = rows.where(draw < SAMPLE_PER_LIST * max(lists, 64) / common["n"]).select("vector").toPandas()["vector"]
     sample = _matrix(sample if len(sample) else rows.limit(1).toPandas()["vector"])
@@ -190,11 +205,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             row, home = shared.value.homes(_matrix(batch["vector"]))
-            yield batch.iloc[row].assign(list=home)
+            yield batch.iloc[row].assign(list=home, nearest=np.diff(row, prepend=-1) > 0)
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            chosen = [shared.value.lists_for(q) for q in _matrix(batch["vector"])]
+            chosen = [filled.value.lists_for(q, k) for q in _matrix(batch["vector"])]
             yield batch.assign(list=chosen).explode("list").astype({"list": "int64"})
 
     def search(asking: pd.DataFrame, listed: pd.DataFrame) -> pd.DataFrame:
@@ -205,8 +220,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
         return pd.DataFrame({"query_id": own[q], id_col: ids[at], "score": score})
 
     schema = "id long, vector array<double>, list long"
-    postings = stored(rows.mapInPandas(post, schema), "postings")
-    parts = postings.groupBy("list").agg(F.ceil(F.count("*") / LIST_SIZE).cast("int").alias("parts"))
+    postings = stored(rows.mapInPandas(post, f"{schema}, nearest boolean"), "postings")
+    sizes = postings.where("nearest").groupBy("list").count().toPandas()  # at most MAX_LISTS rows
+    index.sizes = np.bincount(sizes["list"], sizes["count"], len(index.centroids))
+    filled = vectors.sparkSession.sparkContext.broadcast(index)
+    postings = postings.drop("nearest")
+    parts = postings.groupBy("list").agg(F.ceil(F.count("*") / list_size).cast("int").alias("parts"))
     parts = F.broadcast(parts)  # a row for each list, of which there are at most MAX_LISTS
     listed = postings.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).drop("parts")
     asking = asked.mapInPandas(ask, schema).join(parts, "list")

@@ -182,6 +182,24 @@ def test_neighbours_against_brute_force(spark):
     assert np.mean(recall) >= 0.9
 
 
+def test_every_query_gets_all_its_neighbours_from_small_lists(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(60, 8))
+    homes = np.concatenate([np.repeat(np.arange(40), 3), np.repeat(np.arange(40, 60), 60), np.full(700, 59)])
+    data = centres[homes] + 0.05 * rng.normal(size=(len(homes), 8))
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(data)], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 3 == 0), list_size=40).collect()
+    found: dict[int, set] = {k: set() for k in range(0, len(data), 3)}
+    for r in got:
+        found[r.query_id].add(r.vec_id)
+    assert {len(x) for x in found.values()} == {20}
+    scores = data @ data.T
+    np.fill_diagonal(scores, -np.inf)
+    recall = np.mean([len(x & set(np.argsort(-scores[q])[:20].tolist())) / 20 for q, x in found.items()])
+    print("recall", recall)
+    assert recall >= 0.9
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     found = document_languages(spark, tables).where("held_out")
