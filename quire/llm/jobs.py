@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from quire.llm.archives import capture_report, read_archives, write_archives
 from quire.llm.benchmarks import benchmark_passages
 from quire.llm.boilerplate import without_boilerplate
+from quire.llm.divergence import source_divergence
 from quire.llm.languages import LanguageModel, fit_languages, language
 from quire.llm.main_text import fit_main_text, main_text
+from quire.llm.metric_tree import largest_products
 from quire.llm.mixing import mixed
 from quire.llm.near_copies import near_copy_groups
 from quire.llm.neighbours import nearest_neighbours
 from quire.llm.personal import personal_data, span_report
 from quire.llm.quality import fit_quality, quality_score
 from quire.llm.sampling import held_out, label_sample
+from quire.llm.vector_codes import vector_codes
 from quire.session import run_dir
 from quire.sources.tables import read_table
 
@@ -92,3 +95,19 @@ def similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 nearest of all vectors for every twentieth vector."""
     vectors = read_table(spark, tables, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def differences_of_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms each overuses."""
+    return source_divergence(read_table(spark, tables, "documents"))
+
+
+def best_vector_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The 5 largest inner products of all vectors for every fiftieth vector, compared exactly."""
+    vectors = read_table(spark, tables, "embeddings")
+    return largest_products(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def compressed_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """A code of eight bytes for every vector, with its error."""
+    return vector_codes(read_table(spark, tables, "embeddings"))
