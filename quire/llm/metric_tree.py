@@ -29,7 +29,7 @@ from quire.llm.stored import stored
 SCALE = 256  # steps in one
 LARGEST = 1 << 21  # steps; keeps inner products exact in double precision
 PAGE = 128  # entries in a page
-FANOUT = 16  # pages below a page
+FANOUT = 64  # pages below a page, at most
 TREE_SIZE = 4096  # vectors in a tree, on average
 MAX_REGIONS = 1024
 QUERY_BLOCK = 4096  # queries that meet a tree in one task, on average
@@ -48,9 +48,9 @@ class Space:
         """Distances of stored vectors to a stored one."""
         return np.sqrt(((vectors - centre) ** 2).sum(1) + (self.heights(vectors) - self.heights(centre[None])) ** 2)
 
-    def from_query(self, query: np.ndarray, scores: np.ndarray | float) -> np.ndarray:
-        """Distances from a query to stored vectors with these inner products."""
-        return np.sqrt(np.maximum(query @ query + self.square - 2 * scores, 0))
+    def from_query(self, squares: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Distances from queries of these squared norms to stored vectors with these inner products."""
+        return np.sqrt(np.maximum(squares + self.square - 2 * scores, 0))
 
     @property
     def slack(self) -> float:
@@ -69,10 +69,11 @@ def tree_pages(ids: np.ndarray, vectors: np.ndarray, centre: np.ndarray, space:
         if len(rows) <= PAGE:
             pages[place] = {"entries": vectors[rows], "to_centre": far, "radius": np.zeros(len(rows)), "below": ids[rows], "leaf": True}
             return place
-        centres = vectors[rows[np.linspace(0, len(rows) - 1, FANOUT).astype(int)]]
+        fanout = min(FANOUT, -(-2 * len(rows) // PAGE))
+        centres = vectors[rows[np.linspace(0, len(rows) - 1, fanout).astype(int)]]
         home = np.stack([space.between(vectors[rows], c) for c in centres]).argmin(0)
         if (home == home[0]).all():  # copies of one vector
-            home = np.arange(len(rows)) * FANOUT // len(rows)
+            home = np.arange(len(rows)) * fanout // len(rows)
         used = np.unique(home)
         groups = [rows[home == k] for k in used]
         radius = np.array([space.between(vectors[group], centres[k]).max() for k, group in zip(used, groups)])
@@ -84,38 +85,45 @@ def tree_pages(ids: np.ndarray, vectors: np.ndarray, centre: np.ndarray, space:
     return pages
 
 
-def search_tree(pages: list[dict], query: np.ndarray, own: int, from_root: float, k: int, least: float, space: Space) -> tuple[np.ndarray, np.ndarray]:
-    """(ids, scores) of the ``k`` best vectors of a tree for a query, none below the score ``least``.
+def search_tree(pages: list[dict], queries: np.ndarray, own: np.ndarray, from_root: np.ndarray, k: int, least: np.ndarray, space: Space) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query row, id, score) of the ``k`` best vectors of a tree for each query, none below its score in ``least``.
 
-    ``from_root`` is the distance from the query to the centre of the root, ``own`` an id to pass
-    over. Of equal scores the smaller ids are found.
+    ``from_root`` holds the distances from the queries to the centre of the root, ``own`` an id
+    for each to pass over. Of equal scores the smaller ids are found. The queries go through the
+    tree together, page by page in the order of the closest bound; each leaves a page out once
+    its own bound rules it out.
     """
-    ids, scores = np.empty(0, np.int64), np.empty(0)
-    reach = space.from_query(query, least) + space.slack if np.isfinite(least) else np.inf
-    todo = [(0.0, 0, from_root)]
+    squares, least = (queries**2).sum(1), least.copy()
+    scores, ids = np.full((len(queries), k), -np.inf), np.full((len(queries), k), np.iinfo(np.int64).max)
+    reach = space.from_query(squares, least) + space.slack
+    todo = [(0.0, 0, np.arange(len(queries)), np.zeros(len(queries)), from_root)]
     while todo:
-        nearest, place, far = heapq.heappop(todo)
-        if nearest > reach:
-            break
-        page = pages[place]
-        near = np.flatnonzero(np.abs(far - page["to_centre"]) - page["radius"] <= reach)
-        products = page["entries"][near] @ query
+        _, place, who, bound, far = heapq.heappop(todo)
+        page, still = pages[place], bound <= reach[who]
+        who, far = who[still], far[still]
+        near = (np.abs(far[:, None] - page["to_centre"]) - page["radius"] <= reach[who, None]).any(0)
+        products = queries[who] @ page["entries"][near].T
+        below = page["below"][near]
         if page["leaf"]:
-            found = page["below"][near]
-            keep = (products >= least) & (found != own)
-            ids, scores = np.concatenate([ids, found[keep]]), np.concatenate([scores, products[keep]])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(ids) == k and scores[-1] > least:
-                least = scores[-1]
-                reach = space.from_query(query, least) + space.slack
+            row, column = np.nonzero((products >= least[who, None]) & (below != own[who, None]))
+            better = who[np.unique(row)]
+            rows = np.concatenate([who[row], np.repeat(better, k)])
+            new_scores = np.concatenate([products[row, column], scores[better].ravel()])
+            new_ids = np.concatenate([below[column], ids[better].ravel()])
+            order = np.lexsort((new_ids, -new_scores, rows))
+            best = order[np.searchsorted(rows[order], better)[:, None] + np.arange(k)]
+            scores[better], ids[better] = new_scores[best], new_ids[best]
+            least[better] = np.maximum(least[better], scores[better, -1])
+            reach[better] = space.from_query(squares[better], least[better]) + space.slack
         else:
-            away = space.from_query(query, products)
+            away = space.from_query(squares[who, None], products)
             bounds = np.maximum(away - page["radius"][near], 0)
-            for bound, child, distance in zip(bounds.tolist(), page["below"][near].tolist(), away.tolist()):
-                if bound <= reach:
-                    heapq.heappush(todo, (bound, child, distance))
-    return ids, scores
+            for column, child in enumerate(below.tolist()):
+                open_to = np.flatnonzero(bounds[:, column] <= reach[who])
+                if len(open_to):
+                    heapq.heappush(todo, (bounds[open_to, column].min(), child, who[open_to], bounds[open_to, column], away[open_to, column]))
+    row, rank = np.nonzero(scores > -np.inf)
+    return row, ids[row, rank], scores[row, rank]
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -183,30 +191,29 @@ def largest_products(
         tree = stored_pages.sort_values("page").to_dict("records") if len(asking) else []
         for page in tree:
             page["entries"] = np.frombuffer(page["entries"], np.int32).reshape(len(page["below"]), -1).astype(np.float64)
-        found = []
-        for own, query, least in zip(asking["id"], asking["vector"], asking["least"]) if tree else ():
-            query = np.asarray(query, np.float64)
-            from_root = float(space.from_query(query, centres[key[0]] @ query))
-            ids, scores = search_tree(tree, query, own, from_root, k, least, space)
-            found.append(pd.DataFrame({"query_id": own, id_col: ids, "score": scores.astype(np.int64)}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], id_col: [], "score": []})
+        if not tree:
+            return pd.DataFrame({"query_id": [], id_col: [], "score": []})
+        queries, own = _matrix(asking["vector"]), asking["id"].to_numpy()
+        from_root = space.from_query((queries**2).sum(1), queries @ centres[key[0]])
+        row, ids, scores = search_tree(tree, queries, own, from_root, k, asking["least"].to_numpy(), space)
+        return pd.DataFrame({"query_id": own[row], id_col: ids, "score": scores.astype(np.int64)})
 
     def visit(first: bool):
         """Queries with each tree they search: those of the nearest region, or of all others in reach."""
 
         def trees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                chosen = []
-                for query, least in zip(batch["vector"], batch["least"]):
-                    query = np.asarray(query, np.float64)
-                    away = np.where(parts > 0, space.from_query(query, centres @ query), np.inf)
-                    reach = space.from_query(query, least) + space.slack if np.isfinite(least) else np.inf
-                    others = (away - radius <= reach) & (parts > 0)
-                    others[away.argmin()] = False
-                    near = [away.argmin()] if first else np.flatnonzero(others)
-                    chosen.append([(int(r), part) for r in near for part in range(parts[r])])
-                out = batch.assign(tree=chosen).explode("tree").dropna(subset="tree")
-                yield out.assign(region=[t[0] for t in out["tree"]], part=[t[1] for t in out["tree"]]).drop(columns="tree")
+                if batch.empty:
+                    continue
+                queries = _matrix(batch["vector"])
+                squares, least = (queries**2).sum(1), batch["least"].to_numpy()
+                away = np.where(parts > 0, space.from_query(squares[:, None], queries @ centres.T), np.inf)
+                home = np.arange(len(centres)) == away.argmin(1)[:, None]
+                in_reach = away - radius <= (space.from_query(squares, least) + space.slack)[:, None]
+                row, region = np.nonzero(home if first else in_reach & (parts > 0) & ~home)
+                part = np.concatenate([np.arange(parts[r]) for r in region] or [[]])
+                row, region = np.repeat(row, parts[region]), np.repeat(region, parts[region])
+                yield batch.iloc[row].assign(region=region, part=part)
 
         return trees
 
