@@ -2,19 +2,18 @@
 
 Texts become shares of hashed two- and three-byte sequences, letters in lower case and
 everything else in ASCII as a blank. Families, and the related languages within each, are
-separated by linear support vector machines for every pair, which vote.
+separated by linear support vector machines for every pair, which vote. All machines are
+fitted in one job, each in a task of its own.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LinearSVC, LinearSVCModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +21,9 @@ from quire.llm.stored import stored
 
 SLOTS = 1 << 12
 PIECE = 1 << 20  # bytes looked at together
-FITS_AT_ONCE = 8  # each fit is a chain of many short jobs, which leaves most cores idle
+TEXTS_PER_SIDE = 500  # of each family or language, to fit a machine on
+PENALTY = 0.02  # on squared weights, against the squared shortfalls of all texts
+STEPS = 30
 UNKNOWN = "und"
 
 #: Families by ISO 639-1 code; a language that isn't listed is a family of its own.
@@ -56,6 +57,24 @@ def _chance(margin: float) -> float:
     return 1 / (1 + np.exp(-4 * np.clip(margin, -8, 8)))
 
 
+def fit_machine(shares: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """Weights and intercept of a linear support vector machine with squared hinge loss; ``side`` is 1 or -1.
+
+    Texts short of the margin fix the weights by a linear system. It is solved again until the
+    same texts are short.
+    """
+    alike = shares @ shares.T + 1
+    short, factors = np.ones(len(side), bool), np.zeros(len(side))
+    for _ in range(STEPS):
+        factors[:] = 0
+        factors[short] = np.linalg.solve(alike[np.ix_(short, short)] + PENALTY * np.eye(short.sum()), side[short])
+        now = side * (alike @ factors) < 1
+        if (now == short).all() or not now.any():
+            break
+        short = now
+    return np.append(factors @ shares, factors.sum())
+
+
 @dataclass
 class PairwiseMachines:
     """Linear machines for all pairs of ``names``; a positive margin speaks for the first."""
@@ -65,11 +84,10 @@ class PairwiseMachines:
     intercepts: np.ndarray
 
     @classmethod
-    def of(cls, names: list[str], fitted: dict[tuple[str, str], LinearSVCModel]) -> PairwiseMachines:
-        """From the model fitted for each pair of ``names``."""
-        models = [fitted[pair] for pair in combinations(names, 2)]
-        weights = np.array([m.coefficients.toArray() for m in models]).reshape(len(models), SLOTS)
-        return cls(names, weights, np.array([m.intercept for m in models]))
+    def of(cls, names: list[str], fitted: dict[tuple[str, str], np.ndarray]) -> PairwiseMachines:
+        """From the weights fitted for each pair of ``names``, the intercept last."""
+        machines = np.array([fitted[pair] for pair in combinations(names, 2)]).reshape(-1, SLOTS + 1)
+        return cls(names, machines[:, :-1], machines[:, -1])
 
     def choose(self, shares: np.ndarray) -> tuple[str, float]:
         """The name that wins most pairs, by margin among equals, and its weakest chance in a pair."""
@@ -109,33 +127,31 @@ def fit_languages(sample: DataFrame, text_col: str, lang_col: str, family_of: di
     for code in codes:
         members.setdefault(family[code], []).append(code)
 
-    @F.pandas_udf("array<double>")
-    def shares(texts: pd.Series) -> pd.Series:
-        return texts.map(sequence_shares, na_action=None)
-
-    @F.pandas_udf("string")
-    def family_name(langs: pd.Series) -> pd.Series:
-        return langs.map(family)
-
-    rows = sample.select("lang", family_name("lang").alias("family"), array_to_vector(shares("text")).alias("features")).cache()
-    machine = LinearSVC(labelCol="first", regParam=1e-4, maxIter=50, standardization=False)
-
-    def fit_pair(column: str, pair: tuple[str, str]) -> LinearSVCModel:
-        either = rows.where(F.col(column).isin(*pair))
-        return machine.fit(either.withColumn("first", (F.col(column) == pair[0]).cast("double")))
-
-    def fit_pairs(pool: ThreadPoolExecutor, column: str, names: list[str]) -> dict:
-        return {pair: pool.submit(fit_pair, column, pair) for pair in combinations(names, 2)}
-
-    try:
-        with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
-            of_families = fit_pairs(pool, "family", sorted(members))
-            of_languages = {name: fit_pairs(pool, "lang", langs) for name, langs in members.items()}
-        done = lambda fits: {pair: fit.result() for pair, fit in fits.items()}
-        languages = {name: PairwiseMachines.of(members[name], done(fits)) for name, fits in of_languages.items()}
-        return LanguageModel(PairwiseMachines.of(sorted(members), done(of_families)), languages)
-    finally:
-        rows.unpersist()
+    pairs = [("family", *pair) for pair in combinations(sorted(members), 2)]
+    pairs += [("language", *pair) for langs in members.values() for pair in combinations(langs, 2)]
+    sides: dict[str, list[tuple[int, float]]] = {}
+    for number, (kind, first, second) in enumerate(pairs):
+        for name, side in ((first, 1.0), (second, -1.0)):
+            for code in members[name] if kind == "family" else [name]:
+                sides.setdefault(code, []).append((number, side))
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each text for all machines that its language takes part in."""
+        for batch in batches:
+            for lang, text in zip(batch["lang"], batch["text"]):
+                packed = sequence_shares(text).astype(np.float32).tobytes()
+                yield pd.DataFrame(sides.get(lang, []), columns=["machine", "side"]).assign(shares=packed)
+
+    def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["side", "shares"]).groupby("side").sample(frac=1, random_state=0).groupby("side").head(TEXTS_PER_SIDE)
+        shares = np.frombuffer(b"".join(rows["shares"]), np.float32).reshape(-1, SLOTS).astype(np.float64)
+        return pd.DataFrame({"machine": [key[0]], "weights": [fit_machine(shares, rows["side"].to_numpy())]})
+
+    dealt = sample.mapInPandas(deal, "machine int, side double, shares binary")
+    fitted = dealt.groupBy("machine").applyInPandas(fit, "machine int, weights array<double>").collect() if pairs else []
+    machines = {pairs[r.machine]: np.array(r.weights) for r in fitted}
+    of = lambda kind, names: PairwiseMachines.of(names, {pair: machines[kind, *pair] for pair in combinations(names, 2)})
+    return LanguageModel(of("family", sorted(members)), {name: of("language", langs) for name, langs in members.items()})
 
 
 def language(text: Column, model: LanguageModel) -> Column:
