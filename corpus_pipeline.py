@@ -18,14 +18,10 @@ from quire.llm.near_copies import without_near_copies
 from quire.llm.stored import stored
 from quire.sources.tables import read_table
 
-MIN_CERTAINTY = 0.2  # of the language; texts below it are in none of the languages learnt
-
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents whose language can be told."""
-    found = docs.withColumn("_found", language(F.col("text"), learnt_languages(docs)))
-    sure = (F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") >= MIN_CERTAINTY)
-    return found.where(sure).drop("_found")
+    """Documents whose language can be told; those without a letter go."""
+    return docs.where(language(F.col("text"), learnt_languages(docs))["lang_pred"] != UNKNOWN)
 
 
 def without_template_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
