@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.sketches import least_shingles
 from quire.llm.stored import stored
 
 MAX_SHARE = 0.01
 MIN_PAGES = 5
-#: Ends of pieces of text. They depend on the words beside them only, so a changed word changes one piece.
-PIECE_END = r"\p{P}+|(?<=e) "
-MIN_PIECE = 16  # characters; shorter pieces stand in unrelated texts too
+MIN_BYTES = 24  # of a line that can tell pages apart; shorter lines stand on unrelated pages too
 
 
 def _bare(line: Column) -> Column:
@@ -19,9 +18,8 @@ def _bare(line: Column) -> Column:
 
 
 def _sketch(line: Column) -> Column:
-    """The smallest hash of the line's pieces: most near copies have the same one. Null without a piece."""
-    pieces = F.filter(F.split(line, PIECE_END), lambda x: F.length(x) >= MIN_PIECE)
-    return F.array_min(F.transform(pieces, lambda x: F.xxhash64(x)))
+    """What most near copies of the line share; null for a short line."""
+    return F.when(F.octet_length(line) >= MIN_BYTES, least_shingles(line)[0])
 
 
 def frequent_lines(pages: DataFrame, host_col: str, text_col: str, max_share: float, min_pages: int) -> DataFrame:
@@ -62,17 +60,20 @@ def without_boilerplate(
 
     A line, compared without the blanks around it, is dropped if it stands on more than
     ``max_share`` of the different pages of its host and on ``min_pages`` at least, near
-    copies of a page counted about once. Blank lines stay, and so do all other lines with their blanks, in order. Rows without a host
-    form one host of their own; null texts stay null and empty ones empty. Every row is
-    returned, repeated ones included, even if no text is left.
+    copies of a page counted about once. Blank lines stay, and so do all other lines with
+    their blanks, in order. Rows without a host form one host of their own; null texts stay
+    null and empty ones empty. Every row is returned, repeated ones included, even if no text
+    is left. A column ``dropped_lines`` that ``docs`` already has is replaced.
     """
     frequent = stored(frequent_lines(docs, host_col, text_col, max_share, min_pages), "frequent-lines")
-    frequent = frequent.select(F.col("host").alias("_host"), F.col("lines").alias("_frequent"))
-    joined = docs.join(frequent, docs[host_col].eqNullSafe(frequent["_host"]), "left")
-    lines = F.split(F.col(text_col), "\n", -1)
-    kept = F.filter(lines, lambda x: ~F.array_contains("_frequent", F.xxhash64(_bare(x))))
-    joined = joined.withColumn("_kept", F.when(F.col("_frequent").isNotNull(), kept))
-    text = F.when(F.col("_kept").isNull(), F.col(text_col)).otherwise(F.array_join("_kept", "\n"))
-    dropped = F.when(F.col("_kept").isNull(), 0).otherwise(F.size(lines) - F.size("_kept"))
+    joined = docs.select(F.struct("*").alias("row")).join(frequent, F.col("row")[host_col].eqNullSafe(F.col("host")), "left")
+    text = F.col("row")[text_col]
+    lines = F.split(text, "\n", -1)
+    # The lines to drop are looked up together: a host can have many more than a page.
+    found = F.array_intersect(F.transform(lines, lambda x: F.xxhash64(_bare(x))), "lines")
+    joined = joined.withColumn("found", F.when(F.col("lines").isNotNull() & text.isNotNull(), found)).drop("lines")
+    joined = joined.withColumn("kept", F.when(F.size("found") > 0, F.filter(lines, lambda x: ~F.array_contains("found", F.xxhash64(_bare(x))))))
+    clean = F.when(F.col("kept").isNull(), text).otherwise(F.array_join("kept", "\n"))
+    dropped = F.when(F.col("kept").isNull(), 0).otherwise(F.size(lines) - F.size("kept"))
     rest = [c for c in docs.columns if c != "dropped_lines"]
-    return joined.select(*[text.alias(c) if c == text_col else joined[c] for c in rest], dropped.alias("dropped_lines"))
+    return joined.select(*[(clean if c == text_col else F.col("row")[c]).alias(c) for c in rest], dropped.alias("dropped_lines"))

@@ -89,7 +89,8 @@ def mixed(
     ``token_budget``, documents beyond the share of their source have no places but are
     still returned. Tokens are words. Null and empty texts count as one token, rows without
     a source form a source of their own, and rows repeated with the same id and text share
-    their places.
+    their places. Documents of a block get the same place and are read in any order. Columns
+    ``weight`` and ``places`` that ``docs`` already has are replaced.
     """
     words = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"\S+"))
     draw = _uniform(F.col(id_col), F.col(text_col))
@@ -103,22 +104,17 @@ def mixed(
     plan = sources.select("source", "tokens", weight.alias("weight"), F.round(budget * weight / F.col("tokens"), 9).alias("passes"))
     plan = stored(plan.withColumn("partial", F.col("tokens") * (F.col("passes") % 1)), "passes")
     ends = _last_pass_ends(draws, plan).withColumnRenamed("source", "of")
-    plan = plan.join(ends, F.col("source").eqNullSafe(F.col("of")), "left").select(
-        F.col("source").alias("_source"), F.col("weight").alias("_weight"), F.col("passes").alias("_passes"),
-        F.coalesce("end", F.lit(0.0)).alias("_end"),
-    )
+    plan = plan.join(ends, F.col("source").eqNullSafe(F.col("of")), "left").select("source", "weight", "passes", F.coalesce("end", F.lit(0.0)).alias("end"))
     plan = stored(plan, "mixing-plan")
 
-    rows = docs.withColumn("_draw", draw)
-    rows = rows.join(plan, rows[source_col].eqNullSafe(plan["_source"]))
-    whole = F.floor("_passes")
-    times = whole + (F.col("_draw") < F.col("_end")).cast("int")
+    rows = docs.select(F.struct("*").alias("row"), draw.alias("draw")).join(plan, F.col("row")[source_col].eqNullSafe(F.col("source")))
+    times = F.floor("passes") + (F.col("draw") < F.col("end")).cast("int")
 
     def place(k: Column) -> Column:
-        order = _uniform(k, F.col("_source"), F.floor(F.col("_draw") * BLOCKS))
-        return (k + order * F.least(F.lit(1.0), F.col("_passes") - k)) / F.col("_passes")
+        order = _uniform(k, F.col("source"), F.floor(F.col("draw") * BLOCKS))
+        return (k + order * F.least(F.lit(1.0), F.col("passes") - k)) / F.col("passes")
 
     places = F.when(times > 0, F.transform(F.sequence(F.lit(0).cast("long"), times - 1), place))
     places = F.coalesce(places, F.array().cast("array<double>"))
-    rest = [rows[c] for c in docs.columns if c not in ("weight", "places")]
-    return rows.select(*rest, F.col("_weight").alias("weight"), places.alias("places"))
+    rest = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("weight", "places")]
+    return rows.select(*rest, "weight", places.alias("places"))

@@ -61,6 +61,6 @@ def without_near_copies(
     rows = _grouped(docs, id_col, text_col, width, max_distance)
     mine = F.struct(F.col("id").isNull().alias("nameless"), "id", "text_key")
     copies = stored(rows.where(mine != F.col("first")).select(F.col("id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "copies")
-    keyed = docs.withColumn("_text_key", F.xxhash64(text_col))
-    same = keyed[id_col].eqNullSafe(copies["_id"]) & (keyed["_text_key"] == copies["_key"])
-    return keyed.join(copies, same, "left_anti").dropDuplicates([id_col, "_text_key"]).drop("_text_key")
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"))
+    same = keyed["id"].eqNullSafe(copies["_id"]) & (keyed["text_key"] == copies["_key"])
+    return keyed.join(copies, same, "left_anti").dropDuplicates(["id", "text_key"]).select("row.*")

@@ -4,9 +4,9 @@ E-mail and IP addresses, card and phone numbers are found by pattern. A value fo
 protected, and the words of texts that mention it are weighed by what they tell about it: a
 word ``t`` discloses a value ``e`` if their pointwise mutual information reaches a share of
 the information in ``e`` itself, ``log(N p(e,t) / p(e) p(t)) >= share * log(1 / p(e))``.
-They are counted together once for each text, and once for each mention that the word stands
-near to; either count can tell. Such words are marked wherever they stand, also in texts
-without the value.
+They are counted together once for each text that mentions the value, and once for each that
+has the word near a mention; either count can tell. Copies and near copies of a text count
+once. Such words are marked wherever they stand, also in texts without the value.
 
 Positions count code points from 0, with the end exclusive.
 """
@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.sketches import least_shingles
 from quire.llm.stored import stored
 
 # Possessive forms match what the greedy ones would, without retries inside long runs.
@@ -33,6 +34,7 @@ TERM = "term"
 CONTEXT = 60  # code points looked at on both sides of a mention
 DISCLOSURE = 0.8
 MIN_MENTIONS = 2
+BANDS = 3  # pairs of sketch entries; near copies agree in one at least
 
 
 def _digits(text: Column) -> Column:
@@ -104,43 +106,48 @@ def _replaced(text: Column, spans: Column, label: Callable[[Column], Column]) ->
     return F.aggregate(spans, first, step, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
 
 
+def _with_origin(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``origin`` in place of ``sketch``: one number for all near copies of a text."""
+    band = lambda k: F.xxhash64(k, F.col("sketch")[2 * k], F.col("sketch")[2 * k + 1])
+    banded = texts.select("text_key", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("band"))
+    firsts = banded.groupBy("band").agg(F.min("text_key").alias("origin"))
+    origins = banded.join(firsts, "band").groupBy("text_key").agg(F.min("origin").alias("origin"))
+    return texts.drop("sketch").join(origins, "text_key")
+
+
 def _disclosing_words(rows: DataFrame, keyed: DataFrame, disclosure: float, min_mentions: int) -> DataFrame:
     """(word): keys of the words that disclose a protected value."""
     total = float(rows.count())
     everywhere = keyed.select(F.explode(F.array_distinct(F.transform(_words(F.col("text")), _key))).alias("word"))
     everywhere = stored(everywhere.groupBy("word").agg(F.count("*").alias("n_word")), "word-counts")
-    mentions = rows.where(F.size("spans") > 0).select("text_key", "spans", F.explode(F.arrays_zip("spans", "contexts")).alias("m"))
-    mentions = mentions.select("text_key", "spans", F.concat("m.spans.kind", F.lit(":"), F.lower("m.spans.value")).alias("value"), "m.contexts.*")
+    texts = rows.where(F.size("spans") > 0).drop("id").dropDuplicates(["text_key"])
+    texts = stored(_with_origin(texts), "texts-with-values")
+    mentions = texts.select("origin", "text_key", "spans", F.explode(F.arrays_zip("spans", "contexts")).alias("m"))
+    mentions = mentions.select("origin", "text_key", "spans", F.concat("m.spans.kind", F.lit(":"), F.lower("m.spans.value")).alias("value"), "m.contexts.*")
 
     def telling(together: DataFrame, values: DataFrame) -> DataFrame:
+        together = together.groupBy("value", "word").agg(F.count_distinct("origin").alias("both")).where(F.col("both") >= min_mentions)
         shared = F.log(F.lit(total) * F.col("both") / (F.col("n_value") * F.greatest("n_word", "both")))
         told = together.join(values, "value").join(everywhere, "word")
         return told.where(shared >= disclosure * F.log(F.lit(total) / F.col("n_value"))).select("word")
 
-    # Near a mention. Those with the same surroundings count once, so copies of a text prove nothing.
-    words = mentions.withColumn("word", F.explode(_matches(F.col("context"), WORD)))
+    values = mentions.groupBy("value").agg(F.count_distinct("origin").alias("n_value")).where(F.col("n_value") >= min_mentions)
+    values = stored(values, "repeated-values")
+
+    words = mentions.join(values.select("value"), "value").withColumn("word", F.explode(_matches(F.col("context"), WORD)))
     start, end = F.col("from") + F.col("word.start"), F.col("from") + F.col("word.end")
     cut = (F.col("word.start") == 0) & (F.col("from") > 0) | (F.col("word.end") == F.length("context")) & ~F.col("last")
-    words = words.select("spans", "value", F.xxhash64("context").alias("around"), _key(F.col("word.value")).alias("word"), start.alias("start"), end.alias("end"), cut.alias("cut"))
+    words = words.select("origin", "spans", "value", _key(F.col("word.value")).alias("word"), start.alias("start"), end.alias("end"), cut.alias("cut"))
     inside = F.exists("spans", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"]))
-    near = stored(words.where(~F.col("cut") & ~inside).select("value", "word", "around"), "words-near-values")
-    together = near.groupBy("value", "word").agg(F.count_distinct("around").alias("both")).where(F.col("both") >= min_mentions)
-    near_told = telling(together, near.groupBy("value").agg(F.count_distinct("around").alias("n_value")))
-
-    # Anywhere in a text. Texts that mention the value in the same surroundings count once.
-    texts = mentions.groupBy("text_key", "value").agg(F.min(F.xxhash64("context")).alias("around"))
-    texts = stored(texts, "texts-with-values")
-    values = texts.groupBy("value").agg(F.count_distinct("around").alias("n_value")).where(F.col("n_value") >= min_mentions)
-    values = stored(values, "repeated-values")
-    texts = texts.join(values, "value")
-    holding = rows.join(texts.select("text_key").distinct(), "text_key", "left_semi").select("text_key", "spans").dropDuplicates(["text_key"])
-    others = keyed.select("text_key", "text").join(holding, "text_key").dropDuplicates(["text_key"])
-    others = others.select("text_key", F.explode(F.array_distinct(F.transform(_words(_replaced(F.col("text"), F.col("spans"), lambda s: F.lit(" "))), _key))).alias("word"))
+    near = stored(words.where(~F.col("cut") & ~inside).select("value", "word", "origin"), "words-near-values")
+    of_near = near.groupBy("value").agg(F.count_distinct("origin").alias("n_value"))
+
     # A more frequent word can't reach the share, even if it stands in every text with the value.
     most = F.col("n_value") * F.pow(F.lit(total) / F.col("n_value"), F.lit(1 - disclosure)) + 1
-    pairs = others.join(everywhere, "word").join(texts, "text_key").where(F.col("n_word") <= most)
-    together = pairs.groupBy("value", "word").agg(F.count_distinct("around").alias("both")).where(F.col("both") >= min_mentions)
-    return stored(near_told.union(telling(together, values)).distinct(), "disclosing-words")
+    held = mentions.select("text_key", "value", "origin").distinct().join(values, "value")
+    others = texts.select("text_key", F.explode("others").alias("word")).join(everywhere, "word")
+    others = others.join(held, "text_key").where(F.col("n_word") <= most).select("value", "word", "origin")
+    return stored(telling(near, of_near).union(telling(others, values)).distinct(), "disclosing-words")
 
 
 def _disclosing_terms(rows: DataFrame, keyed: DataFrame, disclosure: float, min_mentions: int) -> DataFrame:
@@ -161,9 +168,10 @@ def personal_data(
     """(id, text_key, spans) for every row, ``spans`` an ordered array of struct(start, rank, end, kind).
 
     Kinds are ``email``, ``ip``, ``card``, ``phone`` and ``term``, the last for words that
-    disclose a value that is mentioned with them in at least ``min_mentions`` different
-    surroundings. Terms don't overlap other spans, which may overlap each other. ``text_key`` is the XXH64 of the text. Null and empty
-    texts have no spans; repeated rows are returned as often as they occur.
+    disclose a value that is mentioned with them in at least ``min_mentions`` texts that
+    aren't near copies. Terms don't overlap other spans, which may overlap each other.
+    ``text_key`` is the XXH64 of the text. Null and empty texts have no spans; repeated rows
+    are returned as often as they occur.
     """
     keyed = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     text = F.col("text")
@@ -172,7 +180,12 @@ def personal_data(
         start = F.greatest(s["start"] - CONTEXT, F.lit(0))
         return F.struct(start.alias("from"), F.substring(text, start + 1, s["end"] + CONTEXT - start).alias("context"), (s["end"] + CONTEXT >= F.length(text)).alias("last"))
 
-    rows = keyed.withColumn("spans", _base_spans(text)).select("id", "text_key", "spans", F.transform("spans", context).alias("contexts"))
+    others = F.array_distinct(F.transform(_words(_replaced(text, F.col("spans"), lambda s: F.lit(" "))), _key))
+    some = F.size("spans") > 0
+    rows = keyed.withColumn("spans", _base_spans(text)).select(
+        "id", "text_key", "spans", F.transform("spans", context).alias("contexts"),
+        F.when(some, others).alias("others"), F.when(some, least_shingles(text, 2 * BANDS)).alias("sketch"),
+    )
     rows = stored(rows, "personal-data")
     terms = stored(_disclosing_terms(rows, keyed, disclosure, min_mentions), "disclosing-terms")
     terms = terms.select(F.col("id").alias("_id"), F.col("text_key").alias("_key"), "terms")

@@ -106,6 +106,16 @@ def test_disclosing_words_are_marked_wherever_they_stand(spark):
     assert dict(without_personal_data(docs).collect())[3] == f"{far} the [term], {far} [term]"
 
 
+def test_near_copies_are_no_proof(spark):
+    page = prose(5, 200).split()
+    page[100] = "me@host.com"
+    other = [*page[:101], "changed", *page[102:]]
+    texts = [" ".join(page), " ".join(other), *(prose(300 + k, 200) for k in range(300))]
+    docs = spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], "doc_id long, text string, _key string")
+    assert [r.doc_id for r in personal_data(docs).where("exists(spans, s -> s.kind = 'term')").collect()] == []
+    assert without_personal_data(docs).where("text = ''").count() == 0
+
+
 # ---- Lines, benchmarks, mixing ------------------------------------------------------
 
 
@@ -116,17 +126,53 @@ def test_template_lines_go_and_others_stay(spark):
     assert (got[90], got[91][0], got[92]) == (("Menu", 0), None, ("", 0))
 
 
-def test_template_lines_of_few_pages_go_and_near_copies_stay(spark):
-    article = [prose(1000 + k, 60) for k in range(3)]
-    rows = [(k, f"{prose(k, 40)}\n" + "Share this\n" * (k % 50 == 0) + "Read more\n" * (k % 20 == 1) + prose(500 + k, 20), "a") for k in range(400)]
+ALPHABETS = {"latin": "abcdfgh", "cyrillic": "абвгджзк", "chinese": "的一是不了在人有我他这中大来上个国"}
+
+
+@pytest.mark.parametrize("script", ALPHABETS)
+def test_template_lines_go_and_articles_of_near_copies_stay(spark, script):
+    rng, letters = np.random.default_rng(4), list(ALPHABETS[script])
+    gap = "" if script == "chinese" else " "
+
+    def text(words: int) -> list[str]:
+        return ["".join(rng.choice(letters, 2 if script == "chinese" else 5)) for _ in range(words)]
+
+    article = [text(60) for _ in range(3)]
+    rows = [(k, f"{gap.join(text(40))}\n" + "Share this\n" * (k % 50 == 0) + "Read more\n" * (k % 20 == 1) + gap.join(text(20)), "a") for k in range(400)]
     for k in range(20):
-        words = [line.split() for line in article]
+        words = [list(line) for line in article]
         words[k % 3][2 * k + 5] = "changed"
-        rows.append((2000 + k, "\n".join(map(" ".join, words)), "a"))
+        rows.append((2000 + k, "\n".join(map(gap.join, words)), "a"))
     got = {r.doc_id: r.dropped_lines for r in without_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
     assert {k for k, n in got.items() if n} == {k for k in range(400) if k % 50 == 0 or k % 20 == 1}
 
 
+def test_dropped_lines_equal_a_plain_count(spark):
+    rng = np.random.default_rng(8)
+    rows = []
+    for k in range(500):
+        lines = [prose(10_000 + 3 * k + n, 12) for n in range(3)]
+        lines += [f"template {n}" for n in range(30) if rng.random() < n / 600]
+        rows.append((k, "\n".join(rng.permutation(lines)), "ab"[k % 2]))
+    on_pages: dict = {}
+    for k, text, host in rows:
+        for line in set(text.split("\n")):
+            on_pages.setdefault((host, line), set()).add(k)
+    frequent = {key for key, pages in on_pages.items() if len(pages) > 0.02 * 250 and len(pages) >= 5}
+    got = {r.doc_id: r.dropped_lines for r in without_boilerplate(spark.createDataFrame(rows, DOCS), max_share=0.02).collect()}
+    assert got == {k: sum((host, line) in frequent for line in text.split("\n")) for k, text, host in rows}
+
+
+def test_columns_with_any_names_are_kept(spark):
+    names = ["_host", "_frequent", "lines", "row", "_source", "_draw", "draw", "_text_key", "text_key", "id", "host", "_id", "_key", "weight"]
+    rows = [(k, f"{prose(k, 30)}\nMenu", "a", *[f"{n}{k}" for n in names]) for k in range(20)]
+    docs = spark.createDataFrame(rows, DOCS + "".join(f", {n} string" for n in names))
+    items = spark.createDataFrame([(1, prose(99, 40))], "item_id long, text string")
+    for result in (without_boilerplate(docs), mixed(docs), without_near_copies(docs), without_personal_data(docs), without_benchmark_passages(docs, items)):
+        kept = [n for n in names if n != "weight" or "places" not in result.columns]
+        assert {tuple(r) for r in result.select("doc_id", *kept).collect()} == {(k, *[f"{n}{k}" for n in kept]) for k in range(20)}
+
+
 def test_benchmark_items_are_found_in_changed_form(spark):
     item = prose(7, 60)
     changed = " ".join("new" if k == 30 else w for k, w in enumerate(item.split()))
