@@ -38,7 +38,7 @@ def frequent_lines(pages: DataFrame, host_col: str, text_col: str, max_share: fl
     keyed = F.transform(F.array_distinct("lines"), lambda x: F.struct(F.xxhash64(x).alias("line"), _sketch(x).alias("sketch")))
     page = page.select("host", "page", keyed.alias("lines"))
     sketches = F.array_sort(F.array_distinct(F.filter("lines.sketch", lambda x: x.isNotNull())))
-    page = page.select("host", "page", "lines", F.slice(sketches, 1, 2).alias("least"))
+    page = stored(page.select("host", "page", F.slice(sketches, 1, 2).alias("least"), "lines"), "page-lines")
     on_pages = page.select("host", "page", "least", F.explode("lines").alias("line")).select("host", "page", "least", "line.*")
     first, second = F.get("least", F.lit(0)), F.get("least", F.lit(1))
     around = F.coalesce(F.when(F.col("sketch") == first, second).otherwise(first), "page")

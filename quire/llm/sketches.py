@@ -6,8 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WIDTH = 3  # words hashed together
-#: Between words. Scripts written without spaces are cut after every character.
-WORD_END = r"[\s\p{P}]+|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+LONG_WORD = 40  # bytes; texts whose words are longer on average are written without spaces
 
 
 def named(value: Column, use) -> Column:
@@ -19,8 +18,8 @@ def least_shingles(text: Column, n: int = 1) -> Column:
     """The smallest hash of all word shingles of ``text`` in each of ``n`` random orders.
 
     Two texts agree in an entry as often as their shingles overlap: nearly always if a few
-    words differ, and hardly ever if they are unrelated. A text of fewer than three words is
-    one shingle.
+    words differ, and hardly ever if they are unrelated. Words end at spaces; in texts without
+    spaces every character counts as one. A text of fewer than three words is one shingle.
     """
 
     def hashes(words: Column) -> Column:
@@ -31,4 +30,6 @@ def least_shingles(text: Column, n: int = 1) -> Column:
         masks = [k * 0x9E3779B97F4A7C15 & 0x7FFFFFFFFFFFFFFF for k in range(n)]
         return F.array(*[F.array_min(F.transform(found, lambda h: h.bitwiseXOR(F.lit(mask))) if mask else found) for mask in masks])
 
-    return named(named(F.split(text, WORD_END), hashes), least)
+    spaceless = lambda words: F.octet_length(text) > LONG_WORD * F.size(words)
+    words = named(F.split(text, " ", -1), lambda words: F.when(spaceless(words), F.split(text, "")).otherwise(words))
+    return named(named(words, hashes), least)
