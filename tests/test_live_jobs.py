@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+import pytest
+
 from quire.plans import live_jobs
+from quire.plans.stream_jobs import batch_interval_word_count, running_word_count
 from quire.session import run_dir
 from tests.compare import assert_same_rows
 
@@ -36,6 +39,37 @@ def test_changes_equal_sql(spark, sf0001):
     assert_same_rows(live_jobs.word_count_changes(spark, sf0001), sf0001, live_jobs.WORD_COUNT_CHANGES_SQL)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_load_peaks_and_log_health_equal_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_same_rows(live_jobs.chatter_load_peaks(spark, tables), tables, live_jobs.CHATTER_LOAD_PEAKS_SQL)
+    assert_same_rows(live_jobs.log_archive_health(spark, tables), tables, live_jobs.LOG_ARCHIVE_HEALTH_SQL)
+
+
+def test_preview_shows_whole_counts_of_every_interval(spark, sf0001):
+    shown = live_jobs.stream_counts_preview(spark, sf0001, rows=3)
+    counts = batch_interval_word_count(spark, sf0001).cache()
+    assert shown.exceptAll(counts).count() == 0
+    want = {r.window_start: min(3, r["count"]) for r in counts.groupBy("window_start").count().collect()}
+    assert {r.window_start: r["count"] for r in shown.groupBy("window_start").count().collect()} == want
+
+
+def test_archive_and_figures_go_on_after_a_restart(spark):
+    tables, work = run_dir(spark, "log"), run_dir(spark, "health")
+    for records in ([(0, "a"), (5, "b")], [(3, "c")]):
+        deliver(spark, tables, records)
+        got = live_jobs.log_archive_health(spark, tables, work_dir=work).collect()
+    assert [(r.n_records, r.n_no_key, r.value_bytes) for r in got] == [(3, 3, 3)]
+    assert sorted(bytes(r.value) for r in spark.read.parquet(f"{work}/archive").collect()) == [b"a", b"b", b"c"]
+
+
+def test_saved_counts_equal_the_written_ones(spark, sf0001):
+    work = run_dir(spark, "audit")
+    running_word_count(spark, sf0001, work_dir=work)
+    audit = [sorted(live_jobs.saved_word_counts(spark, work).collect()) for _ in range(2)]
+    assert audit[0] == audit[1] and len(audit[0]) > 100 and all(r.n_saved == r.n_written for r in audit[0])
+
+
 def test_complete_windows_are_reported_and_late_records_correct_them(spark):
     tables, work = run_dir(spark, "log"), run_dir(spark, "changes")
     arrivals = [[(0, "a b"), (5, "a"), (31, "a")], [(3, "b a"), (90, "c")], [(13, "a"), (95, "b"), (200, "c")]]
