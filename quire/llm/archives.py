@@ -8,7 +8,7 @@ order. Equal payloads are stored once; other captures of them are revisit record
 
 from __future__ import annotations
 
-import gzip
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -113,37 +113,61 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(header fields in lower case, block) of every record, found by the stated lengths."""
-    data = gzip.decompress(archive) if archive[:2] == b"\x1f\x8b" else archive
-    at = 0
+    """(header fields in lower case, block) of every record, found by the stated lengths.
+
+    Where no record starts, the next one is looked for; what a cut archive still holds is read.
+    """
+    data = _unpacked(archive)
+    at = 0 if data.startswith(b"WARC/") else data.find(b"\nWARC/") + 1 or len(data)
     while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        first, *lines = data[at:end].decode("utf-8", "replace").split("\r\n")
-        if not first.startswith("WARC/"):
-            raise ValueError(f"no record starts at byte {at}")
+        end = data.find(b"\r\n\r\n", at)
+        _, *lines = data[at : end if end >= 0 else len(data)].decode("utf-8", "replace").split("\r\n")
         fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        size = int(fields["content-length"])
-        yield fields, data[end + 4 : end + 4 + size]
-        at = end + 4 + size + len(RECORD_END)
-
-
-def _assembled(segments: list) -> bytes | None:
-    """The payload of a capture from its segments in any order; None if any part is missing."""
+        size = fields.get("content-length", "")
+        if end >= 0 and size.isdecimal():
+            yield fields, data[end + 4 : end + 4 + int(size)]
+            at = end + 4 + int(size) + len(RECORD_END)
+        else:
+            at += 1
+        if not data.startswith(b"WARC/", at):
+            at = data.find(b"\nWARC/", at) + 1 or len(data)
+
+
+def _unpacked(archive: bytes) -> bytes:
+    """The archive without its gzip compression, as far as it can be read."""
+    parts = []
+    while archive[:2] == b"\x1f\x8b":
+        member = zlib.decompressobj(wbits=31)
+        try:
+            parts.append(member.decompress(archive))
+        except zlib.error:
+            break
+        archive = member.unused_data
+    return b"".join(parts) if parts else archive
+
+
+def _assembled(segments: list) -> tuple[bytes | None, str | None]:
+    """(payload, fault) of a capture from its segments in any order; a fault leaves no payload."""
     parts = {s["number"]: s for s in segments}
     block = b"".join(parts[n]["block"] for n in sorted(parts))
     total = next((s["total"] for s in parts.values() if s["total"] is not None and s["total"] == s["total"]), None)
-    if sorted(parts) != list(range(1, len(parts) + 1)) or total is not None and total != len(block) or total is None and parts[1]["segmented"]:
-        return None
-    return http_payload(block)
+    if sorted(parts) != list(range(1, len(parts) + 1)) or total is None and parts[1]["segmented"]:
+        return None, "a segment is missing"
+    if total is not None and total != len(block):
+        return None, "the segments don't add up to the stated length"
+    try:
+        return http_payload(block), None
+    except ValueError:
+        return None, "the chunked framing is broken"
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each capture in the archives below ``folder``.
 
     Columns: ``name`` (record id), ``url``, ``record_type``, ``refers_to`` (record id or
-    null), ``stated_digest`` and ``payload``, which is null for a revisit and for a capture
-    whose segments are incomplete or don't add up to the stated total length. Captures
-    stored twice under one id are returned twice.
+    null), ``stated_digest``, ``payload`` and ``fault``. The payload is null for a revisit and
+    for a damaged capture, of which ``fault`` says what is wrong. Captures stored twice under
+    one id are returned twice, records without a type or id are passed over.
     """
     schema = ("name string, type string, url string, refers_to string, stated_digest string, "
               "segment struct<number int, total long, segmented boolean, block binary>")
@@ -153,19 +177,18 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             for archive in batch["content"]:
                 rows = []
                 for f, block in parse_records(archive):
-                    if f["warc-type"] not in ("response", "revisit", "continuation"):
+                    if f.get("warc-type") not in ("response", "revisit", "continuation") or "warc-record-id" not in f:
                         continue
-                    total = f.get("warc-segment-total-length")
-                    number = f.get("warc-segment-number")
-                    segment = {"number": int(number or 1), "total": total and int(total), "segmented": number is not None, "block": block}
+                    total, number = (int(f[k]) if f.get(k, "").isdecimal() else None for k in ("warc-segment-total-length", "warc-segment-number"))
+                    segment = {"number": number or 1, "total": total, "segmented": number is not None, "block": block}
                     name = f.get("warc-segment-origin-id", f["warc-record-id"])
                     rows.append((name.strip("<>"), f["warc-type"], f.get("warc-target-uri"), f.get("warc-refers-to", "").strip("<>") or None,
                                  f.get("warc-payload-digest"), segment))
                 yield pd.DataFrame(rows, columns=["name", "type", "url", "refers_to", "stated_digest", "segment"])
 
-    @F.pandas_udf("binary")
-    def payload(segments: pd.Series) -> pd.Series:
-        return segments.map(_assembled)
+    @F.pandas_udf("payload binary, fault string")
+    def assembled(segments: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_assembled(s) for s in segments], columns=["payload", "fault"])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("content")
     first = F.col("type") != "continuation"
@@ -173,10 +196,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         F.max(F.when(first, F.col("type"))).alias("record_type"), F.max("url").alias("url"), F.max("refers_to").alias("refers_to"),
         F.max("stated_digest").alias("stated_digest"), F.count_if(first).alias("copies"), F.collect_list("segment").alias("segments"),
     )
-    captures = captures.withColumn("payload", payload("segments"))
-    captures = captures.withColumn("payload", F.when(F.col("record_type") == "response", F.col("payload")))
+    captures = captures.withColumn("whole", assembled("segments"))
+    response = F.coalesce(F.col("record_type"), F.lit("response")) == "response"
+    captures = captures.withColumn("payload", F.when(response, F.col("whole.payload"))).withColumn("fault", F.when(response, F.col("whole.fault")))
     return captures.withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1)).cast("int")))).select(
-        "name", "url", "record_type", "refers_to", "stated_digest", "payload"
+        "name", "url", "record_type", "refers_to", "stated_digest", "payload", "fault"
     )
 
 

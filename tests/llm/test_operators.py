@@ -1,5 +1,6 @@
 """Corpus operators against brute force, round trips and held-out rows; all texts are made up for the tests."""
 
+import gzip
 import hashlib
 import math
 import os
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quire.llm.archives import capture_report, read_archives, write_archives
+from quire.llm.archives import capture_report, page_records, parse_records, read_archives, write_archives
 from quire.llm.benchmarks import benchmark_passages, without_benchmark_passages
 from quire.llm.boilerplate import without_boilerplate
 from quire.llm.jobs import document_languages, document_quality
@@ -207,6 +208,24 @@ def test_archives_give_back_every_page(spark):
     }
 
 
+def test_damaged_archives_give_what_they_hold(spark):
+    made = lambda name, text, size=64: list(page_records(name, "u", text.encode(), "0", None, "d", size))
+    long, missing, wrong, bad = made("a", "long " * 40), made("b", "gone " * 40), made("c", "more " * 40), made("d", "short", 1000)[0]
+    wrong[-1] = wrong[-1].replace(b"Total-Length: ", b"Total-Length: 9")
+    records = [*long[::-1], *missing[:1], *missing[2:], *wrong, bad.replace(b"5\r\nshort", b"9\r\nshort"), b"no record", *made("e", "last", 1000)]
+    records.insert(3, b"WARC/1.1\r\nContent-Length: none\r\n\r\n")
+    folder = run_dir(spark, "damaged")
+    lines = spark.createDataFrame([(r.decode(),) for r in records], "value string").coalesce(1)
+    lines.write.options(lineSep="\r\n\r\n").text(folder)
+    got = {r.name: (r.payload and bytes(r.payload).decode(), r.fault) for r in read_archives(spark, folder).collect()}
+    assert got == {
+        "a": ("long " * 40, None), "b": (None, "a segment is missing"), "c": (None, "the segments don't add up to the stated length"),
+        "d": (None, "the chunked framing is broken"), "e": ("last", None),
+    }
+    packed = gzip.compress(b"".join(r + b"\r\n\r\n" for r in made("f", "kept", 1000) + made("g", "cut " * 5000, 1 << 20)))
+    assert [f["warc-record-id"] for f, _ in parse_records(packed[: len(packed) - 20])][0] == "<f>"
+
+
 # ---- Search and models ------------------------------------------------------------------
 
 
