@@ -14,7 +14,7 @@ from quire.operators.cells import CELL, CELL_COLUMNS
 from quire.session import list_dir
 from quire.sinks.cells import read_snapshot, write_snapshot
 
-BUCKETS = 64
+BUCKETS = 16  # for large tables take more, so that a bucket is a few files
 _CELLS = "row_key string, family string, qualifier string, ts timestamp, value binary"
 
 
