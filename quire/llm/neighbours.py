@@ -30,7 +30,7 @@ MAX_LISTS = 4096
 SAMPLE_PER_LIST = 16  # vectors for each centroid, to fit it on
 LLOYD_STEPS = 10
 DEGREE = 16  # links of each centroid in the graph
-QUERY_BLOCK = 1 << 16  # queries sent to one task at most, on average
+QUERY_BLOCK = 1 << 16  # queries that meet a list in one task, on average
 CELLS = 1 << 22  # inner products held at a time
 COPIES = 2  # lists a vector may be in
 BOUNDARY = 1.03  # times the distance to the nearest centroid
@@ -43,6 +43,16 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
+def _nearest(points: np.ndarray, centroids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(centroids, distances) of the ``k`` nearest to each point, worked out for some points at a time."""
+    step, found = max(1, CELLS // len(centroids)), []
+    for at in range(0, len(points), step):
+        distance = _distances(points[at : at + step], centroids)
+        order = distance.argsort(1, kind="stable")[:, :k]
+        found.append((order, np.take_along_axis(distance, order, 1)))
+    return np.concatenate([order for order, _ in found]), np.concatenate([far for _, far in found])
+
+
 @dataclass
 class ListIndex:
     """Centroids of the posting lists, the graph that links them, and the longest norm."""
@@ -60,11 +70,11 @@ class ListIndex:
         rng = np.random.default_rng(0)
         centroids = points[rng.choice(len(points), min(lists, len(points)), replace=False)]
         for _ in range(LLOYD_STEPS):
-            nearest = _distances(points, centroids).argmin(1)
+            nearest = _nearest(points, centroids, 1)[0][:, 0]
             sums, sizes = np.zeros_like(centroids), np.bincount(nearest, minlength=len(centroids))
             np.add.at(sums, nearest, points)
             centroids = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centroids)
-        near = _distances(centroids, centroids).argsort(1)[:, 1 : DEGREE + 1]
+        near = _nearest(centroids, centroids, DEGREE + 1)[0][:, 1:]
         ring = np.roll(np.arange(len(centroids)), 1)[:, None]  # keeps the graph in one piece
         index.centroids, index.links = centroids, np.hstack([near, ring])
         return index
@@ -75,9 +85,7 @@ class ListIndex:
 
     def homes(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(position, list) for each list that each vector is written to."""
-        distance = _distances(self.lifted(vectors), self.centroids)
-        order = distance.argsort(1)[:, :COPIES]
-        far = np.take_along_axis(distance, order, 1)
+        order, far = _nearest(self.lifted(vectors), self.centroids, COPIES)
         row, rank = np.nonzero(far <= BOUNDARY * far[:, :1])
         return row, order[row, rank]
 
@@ -225,14 +233,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     index.sizes = np.bincount(sizes["list"], sizes["count"], len(index.centroids))
     filled = vectors.sparkSession.sparkContext.broadcast(index)
     postings = postings.drop("nearest")
+    # A list is cut into parts by its length, and copied once for every block of its own queries.
+    asking = stored(asked.mapInPandas(ask, schema), "asked-lists")
+    blocks = asking.groupBy("list").agg(F.ceil(F.count("*") / QUERY_BLOCK).cast("int").alias("blocks"))
     parts = postings.groupBy("list").agg(F.ceil(F.count("*") / list_size).cast("int").alias("parts"))
-    parts = F.broadcast(parts)  # a row for each list, of which there are at most MAX_LISTS
-    listed = postings.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int")).drop("parts")
-    asking = asked.mapInPandas(ask, schema).join(parts, "list")
-    asking = asking.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    blocks = -(-asked.count() // QUERY_BLOCK) or 1
-    asking = asking.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    listed = listed.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    meetings = F.broadcast(stored(parts.join(blocks, "list"), "list-meetings"))  # at most MAX_LISTS rows
+    part, block = F.pmod(F.xxhash64("id"), "parts").cast("int"), F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    listed = postings.join(meetings, "list").withColumn("part", part).withColumn("block", every("blocks")).drop("parts", "blocks")
+    asking = asking.join(meetings, "list").withColumn("block", block).withColumn("part", every("parts")).drop("parts", "blocks")
     meeting = ["list", "part", "block"]
     found = asking.groupBy(*meeting).cogroup(listed.groupBy(*meeting)).applyInPandas(
         search, f"query_id long, {id_col} long, score double"

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quire.llm import neighbours
 from quire.llm.archives import capture_report, page_records, parse_records, read_archives, write_archives
 from quire.llm.benchmarks import benchmark_passages, without_benchmark_passages
 from quire.llm.boilerplate import without_boilerplate
@@ -265,6 +266,16 @@ def test_every_query_gets_all_its_neighbours_from_small_lists(spark):
     assert recall >= 0.9
 
 
+def test_neighbours_are_the_same_for_any_block_of_queries(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rng.normal(size=(400, 6)))], "vec_id long, embedding array<double>").cache()
+    search = lambda: sorted(map(tuple, nearest_neighbours(vectors, vectors.where("vec_id % 4 = 0"), k=5, list_size=80).collect()))
+    whole = search()
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 10)
+    monkeypatch.setattr(neighbours, "CELLS", 64)
+    assert search() == whole
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     found = document_languages(spark, tables).where("held_out")
