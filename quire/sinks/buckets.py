@@ -29,26 +29,33 @@ def _current(spark: SparkSession, table_dir: str) -> dict[int, int]:
     return {r.bucket: r.run for r in listed.collect()}
 
 
-def _write(cells: DataFrame, table_dir: str, current: dict[int, int]) -> None:
-    """Write the buckets in ``cells`` (which has a column ``bucket``) and then the list of all buckets."""
+def _write(cells: DataFrame, table_dir: str, buckets: list[int], current: dict[int, int]) -> None:
+    """Write ``cells``, whose column ``bucket`` holds all of ``buckets``, and then the list of all buckets."""
     spark = cells.sparkSession
     taken = [int(name[4:]) for name, is_dir in list_dir(spark, f"{table_dir}/data") if is_dir and name.startswith("run=")]
     run = max(taken, default=-1) + 1
     folder = f"{table_dir}/data/run={run}"
     cells.repartition("bucket").sortWithinPartitions("bucket", "row_key").write.partitionBy("bucket").parquet(folder)
-    written = spark.read.schema(f"{_CELLS}, bucket int").parquet(folder).select("bucket").distinct().collect()
-    now = current | {r.bucket: run for r in written}
+    now = current | dict.fromkeys(buckets, run)
     write_snapshot(spark.createDataFrame(sorted(now.items()), "bucket int, run int").coalesce(1), f"{table_dir}/buckets")
 
 
 def create_bucketed(cells: DataFrame, table_dir: str, buckets: int = BUCKETS) -> None:
     """Store ``cells``, one version of each, as a new table in ``table_dir``."""
-    _write(cells.select(*CELL_COLUMNS, bucket_of("row_key", buckets).alias("bucket")), table_dir, {})
+    cells = cells.select(*CELL_COLUMNS, bucket_of("row_key", buckets).alias("bucket")).persist()
+    try:
+        _write(cells, table_dir, [r.bucket for r in cells.select("bucket").distinct().collect()], {})
+    finally:
+        cells.unpersist()
+
+
+def read_bucketed(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The cells of the table with their ``bucket``."""
+    return _read(spark, table_dir, _current(spark, table_dir))
 
 
-def read_bucketed(spark: SparkSession, table_dir: str, only: set[int] | None = None) -> DataFrame:
-    """The cells of the table, or of the buckets in ``only``, with their ``bucket``."""
-    paths = [f"{table_dir}/data/run={run}/bucket={b}" for b, run in _current(spark, table_dir).items() if only is None or b in only]
+def _read(spark: SparkSession, table_dir: str, wanted: dict[int, int]) -> DataFrame:
+    paths = [f"{table_dir}/data/run={run}/bucket={b}" for b, run in wanted.items()]
     if not paths:
         return spark.createDataFrame([], f"{_CELLS}, bucket int")
     cells = spark.read.schema(f"{_CELLS}, run int, bucket int").option("basePath", f"{table_dir}/data").parquet(*paths)
@@ -66,7 +73,8 @@ def merge_updates(spark: SparkSession, table_dir: str, updates: DataFrame, bucke
     updates = updates.select(*CELL, "ts", "value", F.col("seq").cast("bigint"), bucket_of("row_key", buckets).alias("bucket")).persist()
     try:
         touched = {r.bucket: r.n for r in updates.groupBy("bucket").agg(F.count("*").alias("n")).collect()}
-        stored = read_bucketed(spark, table_dir, set(touched))
+        current = _current(spark, table_dir)
+        stored = _read(spark, table_dir, {b: run for b, run in current.items() if b in touched})
         version = lambda rows, rank, seq: rows.select("bucket", *CELL, F.struct("ts", F.lit(rank).alias("written"), seq.alias("seq"), "value").alias("version"))
         both = version(stored, 0, F.lit(None).cast("bigint")).union(version(updates, 1, F.col("seq")))
         won = both.groupBy("bucket", *CELL).agg(F.max("version").alias("version"), F.min("version.written").alias("new")).persist()
@@ -76,8 +84,9 @@ def merge_updates(spark: SparkSession, table_dir: str, updates: DataFrame, bucke
                 F.sum("new").alias("inserted"), F.count("*").alias("won"), F.count_distinct("row_key").alias("rows")
             ).collect()  # a row for each bucket
             if counts:
-                rewritten = won.where(F.col("bucket").isin([r.bucket for r in counts]))
-                _write(rewritten.select(*CELL, "version.ts", "version.value", "bucket"), table_dir, _current(spark, table_dir))
+                changed = [r.bucket for r in counts]
+                rewritten = won.where(F.col("bucket").isin(changed)).select(*CELL, "version.ts", "version.value", "bucket")
+                _write(rewritten, table_dir, changed, current)
         finally:
             won.unpersist()
     finally:
