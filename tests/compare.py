@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "text_lines", "csv_lines", "pair_lines", "message_log", "consumer_offsets", "post_cells",
-    "user_cells", "user_cell_updates", "level_cells", "spam_keys", "lineitem", "documents",
+    "user_cells", "user_cell_updates", "level_cells", "spam_keys", "post_ratings", "lineitem", "documents",
     "embeddings",
 ]
 
