@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import tokens_literal
-from quire.operators.windows import check_window, pane_start
+from quire.operators.windows import check_window, pane_start, window_changes
 from quire.plans.sql_text import duck_java_split, duck_utf8
 from quire.plans.stream_jobs import CHATTER, batch_interval_word_count
 from quire.session import run_dir
@@ -14,7 +14,7 @@ from quire.sinks.cells import read_snapshot
 from quire.sources.log import log_stream, topic_text
 from quire.sources.tables import table_path
 from quire.streaming.runner import drain, partial_batches, read_partials
-from quire.streaming.sliding import count_changes, rocksdb_state, saved_panes, window_changes
+from quire.streaming.sliding import change_reports, landed_panes
 
 
 def word_count_changes(
@@ -24,22 +24,20 @@ def word_count_changes(
 
     While the stream runs, every micro-batch writes the changes at windows that have become
     complete, and corrections of earlier ones, to ``work_dir/reports``. The result covers all
-    windows, those still open included, and comes from the counts kept in the state store.
+    windows, those still open included, and comes from the counts per pane that the batches landed.
     """
     check_window(size_s, slide_s)
     work = work_dir or run_dir(spark, "word_count_changes")
     chatter = topic_text(log_stream(spark, table_path(root, "message_log"), max_files_per_trigger=max_files_per_trigger), CHATTER)
-    words = chatter.withWatermark("timestamp", "0 seconds").select("timestamp", F.explode(tokens_literal("text")).alias("word"))
-    with rocksdb_state(spark):
-        drain(window_changes(words, "word", size_s, slide_s), f"{work}/checkpoint", "update", partial_batches(f"{work}/reports"))
-    return count_changes(saved_panes(spark, f"{work}/checkpoint", "word"), "word", size_s, slide_s)
+    words = chatter.select("timestamp", F.explode(tokens_literal("text")).alias("word"))
+    drain(words, f"{work}/checkpoint", "append", change_reports(work, "word", size_s, slide_s))
+    return window_changes(landed_panes(spark, work, "word"), ["word"], size_s, slide_s)
 
 
 def reported_changes(spark: SparkSession, work_dir: str) -> DataFrame:
     """(window_start, word, n): what ``word_count_changes`` has reported so far, corrections applied."""
-    rows = read_partials(spark, f"{work_dir}/reports", "start bigint, word string, n bigint, batch bigint")
-    last = rows.groupBy("start", "word").agg(F.max_by("n", "batch").alias("n")).where(F.col("n").isNotNull())
-    return last.select(F.timestamp_seconds("start").alias("window_start"), "word", "n")
+    rows = read_partials(spark, f"{work_dir}/reports", "window_start timestamp, word string, n bigint, batch bigint")
+    return rows.groupBy("window_start", "word").agg(F.max_by("n", "batch").alias("n")).where(F.col("n").isNotNull())
 
 
 def stream_counts_preview(spark: SparkSession, root: str, rows: int = 10, work_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:

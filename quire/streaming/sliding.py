@@ -1,122 +1,53 @@
 """Sliding-window counts per key while a stream runs, told by their changes.
 
 A key's count in a window differs from that in the window one slide earlier only where a pane
-enters or leaves the window. So the state of a key is its count per pane, and what is reported
-are the windows at which its count changes. A window is reported once the watermark has
-passed its end; a timer wakes the key if no record does. Records later than that count too: the
-windows they change are reported again, with a null count where nothing changes any more.
-
-Times are whole seconds since 1970 until they are reported.
+enters or leaves the window. Every micro-batch lands its counts per pane and reports the
+changes at windows that have become complete, which they are once a record at or after their
+end has come. Records later than that count too: the windows they change are reported again,
+with a null count where nothing changes any more. A batch reads only the panes of the windows
+it reports.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE = "panes"
-
-
-@contextmanager
-def rocksdb_state(spark: SparkSession):
-    """Streams started inside keep their state in RocksDB, which this kind of state needs."""
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKS_DB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(PROVIDER) if before is None else spark.conf.set(PROVIDER, before)
-
-
-def changes_of_panes(panes: np.ndarray, counts: np.ndarray, size_s: int, slide_s: int) -> tuple[np.ndarray, np.ndarray]:
-    """(window starts, new counts) wherever the count changes, from the count of each pane."""
-    points = np.concatenate([panes - size_s + slide_s, panes + slide_s])
-    starts, at = np.unique(points, return_inverse=True)
-    deltas = np.zeros(len(starts), np.int64)
-    np.add.at(deltas, at, np.concatenate([counts, -counts]))
-    changed = deltas != 0
-    return starts[changed], deltas.cumsum()[changed]
-
-
-class WindowChanges(StatefulProcessor):
-    """Keeps the panes of each key and reports the complete windows at which its count changes."""
-
-    def __init__(self, key: str, size_s: int, slide_s: int) -> None:
-        self.key, self.size, self.slide = key, size_s, slide_s
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.held = handle.getValueState(STATE, "panes array<long>, counts array<long>, reported long, timer long")
-
-    def _report(self, key: tuple, new: np.ndarray, watermark_ms: int) -> Iterator[pd.DataFrame]:
-        held = self.held.get() or ([], [], None, None)
-        before, counted = np.array(held[0], np.int64), np.array(held[1], np.int64)
-        complete = watermark_ms // 1000 - self.size  # start of the last complete window
-        reported = held[2] if held[2] is not None else -(1 << 62)
-        panes, at = np.unique(np.concatenate([before, new]), return_inverse=True)
-        counts = np.zeros(len(panes), np.int64)
-        np.add.at(counts, at, np.concatenate([counted, np.ones(len(new), np.int64)]))
-        starts, n = changes_of_panes(panes, counts, self.size, self.slide)
-        out = {int(s): int(c) for s, c in zip(starts, n) if reported < s <= complete}
-        if len(new) and new.min() - self.size < reported:
-            now, old = dict(zip(starts.tolist(), n.tolist())), dict(zip(*(x.tolist() for x in changes_of_panes(before, counted, self.size, self.slide))))
-            out |= {s: now.get(s) for s in {*now, *old} if s <= reported and now.get(s) != old.get(s)}
-        later = starts[starts > max(complete, reported)]
-        timer = int(later[0] + self.size) * 1000 if len(later) else None
-        if timer != held[3]:
-            if held[3] is not None and held[3] > watermark_ms:  # others are gone already
-                self.handle.deleteTimer(held[3])
-            if timer is not None:
-                self.handle.registerTimer(timer)
-        self.held.update((panes.tolist(), counts.tolist(), int(max(complete, reported)), timer))
-        if out:
-            yield pd.DataFrame({"start": list(out), self.key: key[0], "n": pd.array(list(out.values()), "Int64")})
-
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        new = np.concatenate([batch["pane"].to_numpy(np.int64) for batch in rows])
-        yield from self._report(key, new, timerValues.getCurrentWatermarkInMs())
-
-    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._report(key, np.empty(0, np.int64), timerValues.getCurrentWatermarkInMs())
-
-    def close(self) -> None:
-        pass
-
-
-def window_changes(stream: DataFrame, key: str, size_s: int, slide_s: int) -> DataFrame:
-    """(start, key, n) of every complete window at which the count of a key changes, as a stream.
-
-    ``stream`` has the columns ``key`` and ``timestamp`` and a watermark on the latter. Of several rows for the
-    same window and key the last one holds. Start the query inside ``rocksdb_state``.
-    """
-    pane = (F.floor(F.unix_micros("timestamp") / F.lit(slide_s * 1_000_000)) * slide_s).alias("pane")
-    return stream.select(key, pane).groupBy(key).transformWithStateInPandas(
-        WindowChanges(key, size_s, slide_s), f"start long, {key} string, n long", "Update", "EventTime"
-    )
+from quire.operators.windows import pane_start, window_changes
+from quire.streaming.runner import read_partials
 
 
-def saved_panes(spark: SparkSession, checkpoint: str, key: str) -> DataFrame:
-    """(key, pane, n): the counts that a stopped query of ``window_changes`` keeps in its checkpoint."""
-    held = spark.read.format("statestore").option("stateVarName", STATE).load(checkpoint)
-    both = F.arrays_zip(F.col("value.panes").alias("pane"), F.col("value.counts").alias("n"))
-    return held.select(F.col(f"key.{key}").alias(key), F.inline(both))
+def landed_panes(spark: SparkSession, work_dir: str, key: str) -> DataFrame:
+    """(pane, key, n, batch): the counts per pane that ``change_reports`` has landed."""
+    return read_partials(spark, f"{work_dir}/panes", f"pane timestamp, {key} string, n bigint, batch bigint")
 
 
-def count_changes(panes: DataFrame, key: str, size_s: int, slide_s: int) -> DataFrame:
-    """(window_start, key, n) of all windows at which the count of a key changes, from (key, pane, n).
+def change_reports(work_dir: str, key: str, size_s: int, slide_s: int) -> Callable[[DataFrame, int], None]:
+    """Micro-batches of (timestamp, key) to rows (window_start, key, n) in ``work_dir/reports``.
 
-    The count is 0 where the key has left. Held until the next change, they are the counts of
-    all windows.
+    Of several rows for the same window and key that of the latest batch holds. A batch that is
+    tried again replaces its own folders.
     """
-    enters, leaves = F.struct((F.col("pane") - size_s + slide_s).alias("start"), F.col("n")), F.struct((F.col("pane") + slide_s).alias("start"), (-F.col("n")).alias("n"))
-    changes = panes.select(key, F.inline(F.array(enters, leaves))).groupBy(key, "start").agg(F.sum("n").alias("change")).where(F.col("change") != 0)
-    upto = Window.partitionBy(key).orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return changes.select(F.timestamp_seconds("start").alias("window_start"), key, F.sum("change").over(upto).alias("n"))
+    slide, size = F.expr(f"interval {slide_s} seconds"), F.expr(f"interval {size_s} seconds")
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(pane_start("timestamp", slide_s).alias("pane"), key).agg(F.count("*").alias("n"))
+        counts.write.mode("overwrite").parquet(f"{work_dir}/panes/batch={batch_id}")
+        panes = landed_panes(batch.sparkSession, work_dir, key).where(F.col("batch") <= batch_id)
+        new = F.col("batch") == batch_id
+        # One row: the last complete window before and after this batch, and the first one it changes.
+        ends = panes.agg(
+            (F.max(F.when(~new, F.col("pane"))) - size).alias("before"), (F.max("pane") - size).alias("now"),
+            (F.min(F.when(new, F.col("pane"))) - size + slide).alias("changed"),
+        ).select("now", "before", F.least("changed", F.col("before") + slide).alias("since"))
+        ends = F.broadcast(ends)
+        near = panes.join(ends, F.col("since").isNull() | (F.col("pane") >= F.col("since") - slide)).select(*panes.columns)
+        due = lambda rows, upto: rows.join(ends, (F.col("window_start") <= F.col(upto)) & (F.col("since").isNull() | (F.col("window_start") >= F.col("since")))).select(*rows.columns)
+        now = due(window_changes(near, [key], size_s, slide_s), "now")
+        told = due(window_changes(near.where(~new), [key], size_s, slide_s), "before").withColumnRenamed("n", "told")
+        both = now.join(told, ["window_start", key], "full").where(~F.col("n").eqNullSafe(F.col("told")))
+        both.select("window_start", key, "n").write.mode("overwrite").parquet(f"{work_dir}/reports/batch={batch_id}")
+
+    return report
