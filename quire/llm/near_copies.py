@@ -60,7 +60,8 @@ def without_near_copies(
     """
     rows = _grouped(docs, id_col, text_col, width, max_distance)
     mine = F.struct(F.col("id").isNull().alias("nameless"), "id", "text_key")
-    copies = stored(rows.where(mine != F.col("first")).select(F.col("id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "copies")
-    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"))
-    same = keyed["id"].eqNullSafe(copies["_id"]) & (keyed["text_key"] == copies["_key"])
-    return keyed.join(copies, same, "left_anti").dropDuplicates(["id", "text_key"]).select("row.*")
+    copies = stored(rows.where(mine != F.col("first")).select(F.struct("id", "text_key").alias("key")).distinct(), "copies")
+    # One key of exactly the same type, in which null ids are equal, for both steps: the texts are shuffled once.
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key")).cast(copies.schema["key"].dataType)
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return keyed.join(copies, "key", "left_anti").dropDuplicates(["key"]).select("row.*")

@@ -84,6 +84,18 @@ def expected_spans(text: str) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(found))
 
 
+def test_texts_are_shuffled_once_when_copies_go(spark):
+    docs = spark.createDataFrame([(n, f"made up text number {n % 3}", "web") for n in range(9)], DOCS)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = without_near_copies(docs)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2  # the documents and the list of copies
+        assert kept.count() == len({r.component_id for r in near_copy_groups(docs).collect()})
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_pattern_spans_equal_plain_search(spark):
     docs = spark.createDataFrame(list(enumerate(PERSONAL)), "doc_id long, text string")
     got = {r.doc_id: r.base_sha256 for r in span_report(personal_data(docs)).collect()}
