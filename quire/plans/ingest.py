@@ -39,7 +39,8 @@ def ingest_new_records(spark: SparkSession, topic_folder: str, work_dir: str, gr
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            batch.where(F.col("value").isNotNull()).write.mode("overwrite").parquet(f"{run}/records/batch={batch_id}")
+            # A run starts a stream of its own in a new folder, so no batch is ever written twice.
+            batch.where(F.col("value").isNotNull()).write.mode("append").parquet(f"{run}/records")
             counts = batch.groupBy("partition").agg(
                 (F.max("offset") + 1).alias("next_offset"), F.count("*").alias("n_read"), F.count("value").alias("n_emitted")
             )
