@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quire.plans.ingest import ingest_new_records
 from quire.session import run_dir
-from quire.sources.topic import topic_stream
+from quire.sources.topic import TopicReader, topic_stream
 from quire.streaming.runner import drain
 
 LOG = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
@@ -50,6 +50,15 @@ def test_a_topic_starts_at_any_position_and_goes_on_from_its_checkpoint(spark, f
     assert {name: read(spark, folder, work, positions[name]) for name, work in works.items()} == {k: sorted(v + new) for k, v in got.items()}
 
 
+def test_gaps_between_offsets_make_no_tasks(spark, folder):
+    far = 10**10
+    deliver(spark, folder, [far, far + 1])
+    reader = TopicReader({"path": folder, "topic": "chatter"})
+    assert len(reader.partitions(reader.initialOffset(), reader.latestOffset())) <= 3
+    got = read(spark, folder, run_dir(spark, "gaps"), {0: 9, 1: 25})
+    assert got == [(0, 9), (0, far), (0, far + 1), (1, 25)]
+
+
 def test_runs_neither_lose_nor_repeat_records(spark, folder):
     work = run_dir(spark, "ingest")
     ledger = spark.createDataFrame([("g", "chatter", 0, 1), ("g", "chatter", 1, 23), ("g", "gone", 0, 5), ("h", "chatter", 0, 8)], "group_id string, topic string, partition int, offset long")
