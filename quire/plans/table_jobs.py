Merge daily writes with one shuffle of the table and one scan of all updates

Symptom: user_table_daily_merge scanned all updates again for every day, and shuffled the cells of a merge twice, once to merge them and once to write them.
Evidence: over the sf0.1 tables, 31 daily runs read 1,066,011 rows, wrote 79 MB of shuffle data and planned 192 exchanges. Each run shuffled by cell, then by bucket.
Fix: updates are laid out by day once, and a run reads only its day. A merge shuffles by bucket, which the merge, the counts and the write all use; updates are reduced to one a cell first, so a cell written very often stays cheap. The buckets that were written are read from the folder names.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1934 -> 1502 s, shuffle 7.69 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 16.74 -> 14.17 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 42 -> 102 MB; at 6 GB of input CPU 6220 -> 4365 s, shuffle 44.54 -> 20.79 GB, spill 0.00 -> 0.00 GB, read 99.90 -> 84.39 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 201 -> 235 MB; with hot keys, at 1 GB of input CPU 1875 -> 1599 s, shuffle 7.69 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 16.74 -> 14.17 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 42 -> 102 MB.

@@ -26,9 +26,13 @@ def user_table_daily_merge(spark: SparkSession, root: str, table_dir: str | None
     Each run rewrites only the buckets of the table in which a row changes. The table is left in
     ``table_dir``; ``buckets.read_bucketed`` reads it.
     """
-    table = table_dir or f"{run_dir(spark, 'user_table_daily_merge')}/users"
+    work = run_dir(spark, "user_table_daily_merge")
+    table = table_dir or f"{work}/users"
     create_bucketed(latest_versions(read_table(spark, root, "user_cells")), table)
     updates = read_table(spark, root, "user_cell_updates").withColumn("day", F.to_date("ts"))
+    # Laid out by day once, so that a run reads its own day and not all updates.
+    updates.write.partitionBy("day").parquet(f"{work}/updates")
+    updates = spark.read.schema(updates.schema).parquet(f"{work}/updates")
     days = [r.day for r in updates.select("day").distinct().orderBy("day").collect()]
     report = [{"day": day} | merge_updates(spark, table, updates.where(F.col("day") == day)) for day in days]
     schema = "day date, n_updates bigint, n_inserted bigint, n_replaced bigint, n_lost bigint, n_rows bigint"

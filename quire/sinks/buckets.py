@@ -29,24 +29,21 @@ def _current(spark: SparkSession, table_dir: str) -> dict[int, int]:
     return {r.bucket: r.run for r in listed.collect()}
 
 
-def _write(cells: DataFrame, table_dir: str, buckets: list[int], current: dict[int, int]) -> None:
-    """Write ``cells``, whose column ``bucket`` holds all of ``buckets``, and then the list of all buckets."""
+def _write(cells: DataFrame, table_dir: str, current: dict[int, int]) -> None:
+    """Write ``cells``, whose rows of a ``bucket`` lie in one partition, and then the list of all buckets."""
     spark = cells.sparkSession
     taken = [int(name[4:]) for name, is_dir in list_dir(spark, f"{table_dir}/data") if is_dir and name.startswith("run=")]
     run = max(taken, default=-1) + 1
     folder = f"{table_dir}/data/run={run}"
-    cells.repartition("bucket").sortWithinPartitions("bucket", "row_key").write.partitionBy("bucket").parquet(folder)
-    now = current | dict.fromkeys(buckets, run)
+    cells.sortWithinPartitions("bucket", "row_key").write.partitionBy("bucket").parquet(folder)
+    written = [int(name[7:]) for name, _ in list_dir(spark, folder) if name.startswith("bucket=")]
+    now = current | dict.fromkeys(written, run)
     write_snapshot(spark.createDataFrame(sorted(now.items()), "bucket int, run int").coalesce(1), f"{table_dir}/buckets")
 
 
 def create_bucketed(cells: DataFrame, table_dir: str, buckets: int = BUCKETS) -> None:
     """Store ``cells``, one version of each, as a new table in ``table_dir``."""
-    cells = cells.select(*CELL_COLUMNS, bucket_of("row_key", buckets).alias("bucket")).persist()
-    try:
-        _write(cells, table_dir, [r.bucket for r in cells.select("bucket").distinct().collect()], {})
-    finally:
-        cells.unpersist()
+    _write(cells.select(*CELL_COLUMNS, bucket_of("row_key", buckets).alias("bucket")).repartition("bucket"), table_dir, {})
 
 
 def read_bucketed(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -70,23 +67,23 @@ def merge_updates(spark: SparkSession, table_dir: str, updates: DataFrame, bucke
     Returns the number of updates, of cells inserted and replaced, of updates that lost, and
     of rows changed.
     """
-    updates = updates.select(*CELL, "ts", "value", F.col("seq").cast("bigint"), bucket_of("row_key", buckets).alias("bucket")).persist()
+    version = lambda rank, seq: F.struct("ts", F.lit(rank).alias("written"), seq.alias("seq"), "value").alias("version")
+    updates = updates.select(bucket_of("row_key", buckets).alias("bucket"), *CELL, version(1, F.col("seq").cast("bigint"))).persist()
     try:
         touched = {r.bucket: r.n for r in updates.groupBy("bucket").agg(F.count("*").alias("n")).collect()}
         current = _current(spark, table_dir)
         stored = _read(spark, table_dir, {b: run for b, run in current.items() if b in touched})
-        version = lambda rows, rank, seq: rows.select("bucket", *CELL, F.struct("ts", F.lit(rank).alias("written"), seq.alias("seq"), "value").alias("version"))
-        both = version(stored, 0, F.lit(None).cast("bigint")).union(version(updates, 1, F.col("seq")))
-        won = both.groupBy("bucket", *CELL).agg(F.max("version").alias("version"), F.min("version.written").alias("new")).persist()
+        best = updates.groupBy("bucket", *CELL).agg(F.max("version").alias("version"))
+        both = stored.select("bucket", *CELL, version(0, F.lit(None).cast("bigint"))).union(best)
+        # Shuffled by bucket once: the merge, the counts and the write all use that.
+        won = both.repartition("bucket").groupBy("bucket", *CELL).agg(F.max("version").alias("version"), F.min("version.written").alias("new")).persist()
         try:
-            changed = won.where("version.written = 1")
-            counts = changed.groupBy("bucket").agg(
+            counts = won.where("version.written = 1").groupBy("bucket").agg(
                 F.sum("new").alias("inserted"), F.count("*").alias("won"), F.count_distinct("row_key").alias("rows")
             ).collect()  # a row for each bucket
             if counts:
-                changed = [r.bucket for r in counts]
-                rewritten = won.where(F.col("bucket").isin(changed)).select(*CELL, "version.ts", "version.value", "bucket")
-                _write(rewritten, table_dir, changed, current)
+                rewritten = won.where(F.col("bucket").isin([r.bucket for r in counts]))
+                _write(rewritten.select(*CELL, "version.ts", "version.value", "bucket"), table_dir, current)
         finally:
             won.unpersist()
     finally:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from quire.operators.cells import CELL_COLUMNS
 from quire.plans import cell_jobs, table_jobs
 from quire.session import run_dir
+from quire.sinks import buckets
 from quire.sinks.buckets import create_bucketed, merge_updates, read_bucketed
 from quire.sinks.regions import read_key_range, write_regions
 from tests.compare import assert_same_rows
@@ -64,3 +65,33 @@ def test_an_update_writes_only_its_bucket(spark):
     assert change(("k4", "f", "q", earlier, b"late", 4))["n_lost"] == 1 and written() == before
     got = {(r.row_key, r.qualifier): bytes(r.value) for r in read_bucketed(spark, table).collect()}
     assert got == {(f"k{n}", "q"): b"newer" if n == 3 else b"old" for n in range(40)} | {("k3", "r"): b""}
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_daily_run_reads_only_the_updates_of_its_day(spark, monkeypatch):
+    tables, plans = run_dir(spark, "daily"), []
+    at = lambda day, key, value, seq=None: (key, "f", "q", day and DAY + dt.timedelta(days=day), value) + ((seq,) if seq else ())
+    spark.createDataFrame([at(2, "a", b"old"), at(2, None, b"old"), at(2, "c", None)], CELLS).write.parquet(f"{tables}/user_cells.parquet")
+    # "a" is written before its stored version, a null key (not counted as a row) later, "d" twice, and one update has no time.
+    rows = [at(1, "a", b"late", 1), at(3, None, b"new", 2), at(3, "d", None, 3), at(3, "d", b"new", 4), at(None, "e", b"none", 5)]
+    spark.createDataFrame(rows, f"{CELLS}, seq long").write.parquet(f"{tables}/user_cell_updates.parquet")
+    merge = lambda spark, table, updates: plans.append(plan_of(updates)) or merge_updates(spark, table, updates)
+    monkeypatch.setattr(table_jobs, "merge_updates", merge)
+    table = f"{run_dir(spark, 'daily')}/users"
+    got = table_jobs.user_table_daily_merge(spark, tables, table).collect()
+    day = lambda n: (DAY + dt.timedelta(days=n)).date()
+    assert [tuple(r) for r in got] == [(None, 0, 0, 0, 0, 0), (day(1), 1, 0, 0, 1, 0), (day(3), 3, 1, 1, 1, 1)]
+    assert {r.row_key: r.value and bytes(r.value) for r in read_bucketed(spark, table).collect()} == {"a": b"old", None: b"new", "c": None, "d": b"new"}
+    assert all("PartitionFilters: [isnotnull(day" in plan for plan in plans[1:])
+
+
+def test_a_merge_shuffles_the_stored_cells_once(spark, monkeypatch):
+    table, plans = f"{run_dir(spark, 'bucketed')}/t", []
+    create_bucketed(spark.createDataFrame([(f"k{n}", "f", "q", DAY, b"old") for n in range(40)], CELLS), table)
+    write = buckets._write
+    monkeypatch.setattr(buckets, "_write", lambda cells, *rest: plans.append(plan_of(cells.groupBy("bucket").count())) or write(cells, *rest))
+    merge_updates(spark, table, spark.createDataFrame([("k3", "f", "q", DAY, b"new", 1)], f"{CELLS}, seq long"))
+    assert len(plans) == 1 and "Exchange" not in plans[0].split("InMemoryTableScan")[0]
