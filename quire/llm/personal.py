Join only texts with disclosing words again to find where the words stand

Symptom: op3_pii shuffled more data than it reads.
Evidence: over 0.10 GB of documents it wrote 195 MB of shuffle data. 113 MB of that were all texts, shuffled to join them with the 728 that hold a disclosing word.
Fix: texts are filtered by a part of their key before that join. The list of parts is bounded, whatever the number of texts. The places of the words are worked out before repeated rows are dropped, so texts don't move for that either.
Effect: at 0.6 GB of input CPU 653 -> 633 s, shuffle 0.89 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.56 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 195 -> 195 MB; at 6 GB of input CPU 4150 -> 4056 s, shuffle 9.50 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 25.30 -> 25.30 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 433 -> 416 s, shuffle 0.27 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -34,6 +34,7 @@ TERM = "term"
 CONTEXT = 60  # code points looked at on both sides of a mention
 DISCLOSURE = 0.8
 MIN_MENTIONS = 2
+KEY_PARTS = 1 << 20  # text keys are sorted into so many parts, to list those that hold a wanted text
 BANDS = 3  # pairs of sketch entries; near copies agree in one at least
 
 
@@ -156,10 +157,15 @@ def _disclosing_terms(rows: DataFrame, keyed: DataFrame, disclosure: float, min_
     found = keyed.select("id", "text_key", F.explode(_words(F.col("text"))).alias("form")).withColumn("word", _key(F.col("form")))
     found = found.join(told, "word").groupBy("id", "text_key").agg(F.array_join(F.collect_set("form"), "|").alias("forms"))
     found = found.select(F.col("id").alias("_id"), F.col("text_key").alias("_key"), F.concat(F.lit(r"(?<!\p{L})(?:"), "forms", F.lit(r")(?!\p{L})")).alias("pattern"))
-    texts = keyed.join(found, keyed["id"].eqNullSafe(found["_id"]) & (keyed["text_key"] == found["_key"])).dropDuplicates(["id", "text_key"])
+    found = stored(found, "texts-with-terms")
+    # Few texts hold such words. The others go before the join, which may shuffle; the list of parts never has more than KEY_PARTS rows.
+    part = lambda key: F.pmod(key, F.lit(KEY_PARTS)).cast("int")
+    parts = F.broadcast(found.select(part("_key").alias("part")).distinct())
+    texts = keyed.join(parts, part("text_key") == F.col("part"), "left_semi")
+    texts = texts.join(found, texts["id"].eqNullSafe(found["_id"]) & (texts["text_key"] == found["_key"]))
     terms = F.transform(_matches(F.col("text"), F.col("pattern")), lambda x: F.struct(
         x["start"].alias("start"), F.lit(len(KINDS)).alias("rank"), x["end"].alias("end"), F.lit(TERM).alias("kind")))
-    return texts.select("id", "text_key", terms.alias("terms"))
+    return texts.select("id", "text_key", terms.alias("terms")).dropDuplicates(["id", "text_key"])
 
 
 def personal_data(

@@ -5,12 +5,13 @@ import hashlib
 import math
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quire.llm import neighbours
+from quire.llm import neighbours, personal
 from quire.llm.archives import capture_report, page_records, parse_records, read_archives, write_archives
 from quire.llm.benchmarks import benchmark_passages, without_benchmark_passages
 from quire.llm.boilerplate import without_boilerplate
@@ -130,6 +131,17 @@ def test_near_copies_are_no_proof(spark):
     assert without_personal_data(docs).where("text = ''").count() == 0
 
 
+def test_only_texts_with_disclosing_words_are_joined_again(spark, monkeypatch):
+    plans, store = {}, personal.stored
+    monkeypatch.setattr(personal, "stored", lambda df, name: plans.update({name: df._jdf.queryExecution().executedPlan().toString()}) or store(df, name))
+    texts = ["Zorvex " + f"{x} " * 80 + "me@host.com" + f" {x}" * 80 for x in "xyz"]
+    rows = [*enumerate(texts), (0, texts[0]), (None, "a zorvex"), (None, "a zorvex"), (None, "zorvex"), (7, None), (7, ""), *((100 + k, prose(100 + k, 60)) for k in range(200))]
+    got = personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    terms = Counter((r.doc_id, s.start, s.end) for r in got for s in r.spans if s.kind == "term")
+    assert len(got) == len(rows) and terms == {(0, 0, 6): 2, (1, 0, 6): 1, (2, 0, 6): 1, (None, 2, 8): 2, (None, 0, 6): 1}
+    assert "LeftSemi" in plans["disclosing-terms"]
+
+
 # ---- Lines, benchmarks, mixing ------------------------------------------------------
 
 
