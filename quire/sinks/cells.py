@@ -16,7 +16,7 @@ from quire.session import list_dir, next_version, path_exists, version_folder
 
 
 @contextmanager
-def _timestamp_micros(spark: SparkSession):
+def timestamp_micros(spark: SparkSession):
     """Write timestamps as INT64 micros, which carry min/max statistics for pruning."""
     key = "spark.sql.parquet.outputTimestampType"
     before = spark.conf.get(key, None)
@@ -68,7 +68,7 @@ def write_snapshot(
     out = df
     if cluster_by:
         out = out.sortWithinPartitions(*cluster_by)
-    with _timestamp_micros(spark):
+    with timestamp_micros(spark):
         out.write.mode(mode).parquet(path)
     return path
 

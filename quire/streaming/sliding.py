@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators.windows import pane_start, window_changes
+from quire.sinks.cells import timestamp_micros
 from quire.streaming.runner import read_partials
 
 
@@ -34,17 +35,21 @@ def change_reports(work_dir: str, key: str, size_s: int, slide_s: int) -> Callab
 
     def report(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(pane_start("timestamp", slide_s).alias("pane"), key).agg(F.count("*").alias("n"))
-        counts.write.mode("overwrite").parquet(f"{work_dir}/panes/batch={batch_id}")
+        with timestamp_micros(batch.sparkSession):
+            counts.write.mode("overwrite").parquet(f"{work_dir}/panes/batch={batch_id}")
         panes = landed_panes(batch.sparkSession, work_dir, key).where(F.col("batch") <= batch_id)
         new = F.col("batch") == batch_id
-        # One row: the last complete window before and after this batch, and the first one it changes.
+        # The last complete window before and after this batch, and the first one it changes.
         ends = panes.agg(
             (F.max(F.when(~new, F.col("pane"))) - size).alias("before"), (F.max("pane") - size).alias("now"),
             (F.min(F.when(new, F.col("pane"))) - size + slide).alias("changed"),
         ).select("now", "before", F.least("changed", F.col("before") + slide).alias("since"))
-        ends = F.broadcast(ends)
-        near = panes.join(ends, F.col("since").isNull() | (F.col("pane") >= F.col("since") - slide)).select(*panes.columns)
-        due = lambda rows, upto: rows.join(ends, (F.col("window_start") <= F.col(upto)) & (F.col("since").isNull() | (F.col("window_start") >= F.col("since")))).select(*rows.columns)
+        # As plain values they are filters that skip the files of earlier panes.
+        ends = ends.select(*[F.unix_micros(c).alias(c) for c in ends.columns]).first()
+        at = lambda name: F.timestamp_micros(F.lit(ends[name]).cast("bigint"))
+        since = lambda column, start: at("since").isNull() | (F.col(column) >= start)
+        near = panes.where(since("pane", at("since") - slide))
+        due = lambda rows, upto: rows.where((F.col("window_start") <= at(upto)) & since("window_start", at("since")))
         now = due(window_changes(near, [key], size_s, slide_s), "now")
         told = due(window_changes(near.where(~new), [key], size_s, slide_s), "before").withColumnRenamed("n", "told")
         both = now.join(told, ["window_start", key], "full").where(~F.col("n").eqNullSafe(F.col("told")))

@@ -7,6 +7,7 @@ import pytest
 from quire.plans import live_jobs
 from quire.plans.stream_jobs import batch_interval_word_count, running_word_count
 from quire.session import run_dir
+from quire.streaming import sliding
 from tests.compare import assert_same_rows
 
 LOG = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
@@ -80,3 +81,18 @@ def test_complete_windows_are_reported_and_late_records_correct_them(spark):
         got = live_jobs.word_count_changes(spark, tables, 20, 10, work_dir=work, max_files_per_trigger=1)
         assert as_dict(got) == plain_changes(seen, 20, 10)
         assert as_dict(live_jobs.reported_changes(spark, work)) == plain_changes(seen, 20, 10, upto=max(s for s, _ in seen))
+
+
+def test_a_batch_reads_only_the_panes_of_its_windows(spark, monkeypatch):
+    tables, work, plans = run_dir(spark, "log"), run_dir(spark, "changes"), []
+    changes = sliding.window_changes
+    monkeypatch.setattr(sliding, "window_changes", lambda panes, *rest: plans.append(panes._jdf.queryExecution().executedPlan().toString()) or changes(panes, *rest))
+    seen = []
+    for records in ([], [(0, "a b"), (5, "a")], [], [(500, "a"), (490, "c")], [(495, "c")]):
+        deliver(spark, tables, records)
+        seen += records
+        got = live_jobs.word_count_changes(spark, tables, 20, 10, work_dir=work)
+        assert as_dict(got) == plain_changes(seen, 20, 10)
+        assert as_dict(live_jobs.reported_changes(spark, work)) == plain_changes(seen, 20, 10, upto=max((s for s, _ in seen), default=0) // 10 * 10)
+    assert len(plans) == 10 and all("Join" not in plan for plan in plans)
+    assert all("GreaterThanOrEqual(pane," in plan for plan in plans[2:])
